@@ -1,0 +1,47 @@
+"""Plain-SQL statements of what reports return, for cross-checking in DuckDB.
+
+Each report's ``<name>.sql`` beside this module reads the normalized
+``bills`` or ``ledger`` relation; :func:`reference_sql` prefixes the
+normalization so the statement runs over the raw export tables alone.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
+
+_BASES = {
+    "bills": "bills_normalized.sql",
+    "ledger": "ledger_normalized.sql",
+}
+
+
+def _read(name: str) -> str:
+    return resources.files("tallyspark.plans").joinpath(name).read_text()
+
+
+def available() -> list[str]:
+    base_files = set(_BASES.values())
+    return sorted(
+        p.name[:-4]
+        for p in resources.files("tallyspark.plans").iterdir()
+        if p.name.endswith(".sql") and p.name not in base_files
+    )
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
+
+def reference_sql(name: str) -> str:
+    """The report's SQL with the normalized relations it uses defined inline."""
+    body = _strip_comments(_read(f"{name}.sql")).strip()
+    ctes = []
+    for rel, fname in _BASES.items():
+        if re.search(rf"\b{rel}\b", body):
+            ctes.append(f"{rel} AS (\n{_strip_comments(_read(fname)).strip()}\n)")
+    if not ctes:
+        return body
+    if body[:5].upper() == "WITH ":
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
+    return "WITH " + ",\n".join(ctes) + "\n" + body
