@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.plans import bills as B
+from tallyspark.plans import ledger as L
 from tallyspark.sources.tables import BILL_EXPORT, LEDGER_EXPORT, read_table
 
 
@@ -72,3 +73,52 @@ def bill_selector_values(spark: SparkSession, root: str) -> DataFrame:
 
 def bills_by_academic_year(spark: SparkSession, root: str) -> DataFrame:
     return B.bills_by_academic_year(bills(spark, root))
+
+
+def ledger_raw(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, LEDGER_EXPORT)
+
+
+def ledger(spark: SparkSession, root: str) -> DataFrame:
+    return L.normalize_ledger(ledger_raw(spark, root))
+
+
+def normalize_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return ledger(spark, root)
+
+
+def ledger_rejected_files(spark: SparkSession, root: str) -> DataFrame:
+    return L.ledger_rejected_files(ledger_raw(spark, root))
+
+
+def ledger_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    return L.ledger_parse_failures(ledger_raw(spark, root))
+
+
+def _ledger_report(report):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return report(ledger(spark, root))
+
+    job.__name__ = report.__name__
+    job.__doc__ = report.__doc__
+    return job
+
+
+ledger_period = _ledger_report(L.ledger_period)
+unit_revenue_share = _ledger_report(L.unit_revenue_share)
+account_totals = _ledger_report(L.account_totals)
+account_totals_display = _ledger_report(L.account_totals_display)
+account_description_totals = _ledger_report(L.account_description_totals)
+revenue_statement = _ledger_report(L.revenue_statement)
+minimart_statement = _ledger_report(L.minimart_statement)
+ledger_selector_values = _ledger_report(L.ledger_selector_values)
+ledger_category_totals = _ledger_report(L.ledger_category_totals)
+daily_unit_revenue = _ledger_report(L.daily_unit_revenue)
+monthly_account_revenue = _ledger_report(L.monthly_account_revenue)
+holder_running_balance = _ledger_report(L.holder_running_balance)
+minimart_daily_sales = _ledger_report(L.minimart_daily_sales)
+overflow_transfers = _ledger_report(L.overflow_transfers)
+unique_movements = _ledger_report(L.unique_movements)
+unusual_movements = _ledger_report(L.unusual_movements)
+student_wallet_summary = _ledger_report(L.student_wallet_summary)
+monthly_unit_revenue_share = _ledger_report(L.monthly_unit_revenue_share)
