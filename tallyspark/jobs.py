@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.plans import bill_analytics as BA
 from tallyspark.plans import bills as B
+from tallyspark.plans import cross as X
+from tallyspark.plans import identity as I
 from tallyspark.plans import ledger as L
+from tallyspark.plans import ledger_sketches as LS
+from tallyspark.plans import quality as Q
 from tallyspark.sources.tables import BILL_EXPORT, LEDGER_EXPORT, read_table
 
 
@@ -75,6 +80,36 @@ def bills_by_academic_year(spark: SparkSession, root: str) -> DataFrame:
     return B.bills_by_academic_year(bills(spark, root))
 
 
+def bill_raw(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, BILL_EXPORT)
+
+
+def _bill_report(report):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return report(bills(spark, root))
+
+    job.__name__ = report.__name__
+    job.__doc__ = report.__doc__
+    return job
+
+
+namesake_students = _bill_report(BA.namesake_students)
+student_name_variants = _bill_report(BA.student_name_variants)
+collection_rate_by_unit = _bill_report(BA.collection_rate_by_unit)
+arrears_aging = _bill_report(BA.arrears_aging)
+payment_delay_by_unit = _bill_report(BA.payment_delay_by_unit)
+top_debtors_per_unit = _bill_report(BA.top_debtors_per_unit)
+bill_status_mismatch = _bill_report(BA.bill_status_mismatch)
+class_arrears = _bill_report(BA.class_arrears)
+current_bills = _bill_report(BA.current_bills)
+approx_arrears_quantiles = _bill_report(BA.approx_arrears_quantiles)
+student_identity_clusters = _bill_report(I.student_identity_clusters)
+
+
+def bill_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    return Q.bill_parse_failures(bill_raw(spark, root))
+
+
 def ledger_raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LEDGER_EXPORT)
 
@@ -122,3 +157,17 @@ unique_movements = _ledger_report(L.unique_movements)
 unusual_movements = _ledger_report(L.unusual_movements)
 student_wallet_summary = _ledger_report(L.student_wallet_summary)
 monthly_unit_revenue_share = _ledger_report(L.monthly_unit_revenue_share)
+approx_distinct_payers = _ledger_report(LS.approx_distinct_payers)
+heavy_hitter_parties = _ledger_report(LS.heavy_hitter_parties)
+
+
+def export_repeat_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Q.export_repeat_summary(bill_raw(spark, root), ledger_raw(spark, root))
+
+
+def bill_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return X.bill_ledger_reconciliation(bills(spark, root), ledger(spark, root))
+
+
+def payment_allocation_fifo(spark: SparkSession, root: str) -> DataFrame:
+    return X.payment_allocation_fifo(bills(spark, root), ledger(spark, root))

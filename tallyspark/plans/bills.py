@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.format import capitalize, format_date
@@ -40,27 +40,34 @@ from tallyspark.rules import (
     BillRules,
 )
 
-BILL_COLUMNS = (
-    "src_file",
-    "src_row",
-    "student_id",
-    "student_name",
-    "bill_name",
-    "bill_date",
-    "due_date",
-    "payment_date",
-    "total",
-    "paid",
-    "outstanding",
-    "paid_flag",
-    "unpaid_flag",
-    "month_order",
-    "category_code",
-    "category",
-    "unit",
-    "class_name",
-    "academic_year",
-)
+def bill_expressions(rules: BillRules = DEFAULT_BILL_RULES) -> dict[str, Column]:
+    """The normalized bill columns, by name, as expressions over a raw bill row."""
+    name = F.col("bill_name")
+    code = lookup(extract(name, alternatives(rules.keywords)), rules.codes)
+    inverse = tuple((c, k) for k, c in rules.codes)
+    bill_date = lenient_date(F.col("bill_date_raw"), rules.date_formats)
+    months = alternatives(k for k, _ in rules.months)
+    return {
+        "src_file": F.col("src_file"),
+        "src_row": F.col("src_row"),
+        "student_id": F.col("student_id"),
+        "student_name": F.col("student_name"),
+        "bill_name": name,
+        "bill_date": bill_date,
+        "due_date": lenient_date(F.col("due_date_raw"), rules.date_formats),
+        "payment_date": first_dmy_date(F.col("payment_raw")),
+        "total": parse_amount(F.col("total_raw")),
+        "paid": parse_amount(F.col("paid_raw")),
+        "outstanding": parse_amount(F.col("outstanding_raw")),
+        "paid_flag": F.col("paid_flag"),
+        "unpaid_flag": F.col("unpaid_flag"),
+        "month_order": lookup(extract(name, months), rules.months),
+        "category_code": code,
+        "category": lookup(code, inverse),
+        "unit": F.upper(extract(F.col("tags"), alternatives(rules.units), flags="(?i)")),
+        "class_name": F.upper(extract(F.col("tags"), rules.class_pattern)),
+        "academic_year": academic_year(bill_date),
+    }
 
 
 def normalize_bills(raw: DataFrame, rules: BillRules = DEFAULT_BILL_RULES) -> DataFrame:
@@ -69,33 +76,7 @@ def normalize_bills(raw: DataFrame, rules: BillRules = DEFAULT_BILL_RULES) -> Da
     Dates and amounts that cannot be read become null rather than failing
     the job; the flags and identifiers are copied as exported.
     """
-    name = F.col("bill_name")
-    code = lookup(extract(name, alternatives(rules.keywords)), rules.codes)
-    inverse = tuple((c, k) for k, c in rules.codes)
-    bill_date = lenient_date(F.col("bill_date_raw"), rules.date_formats)
-    return raw.select(
-        F.col("src_file"),
-        F.col("src_row"),
-        F.col("student_id"),
-        F.col("student_name"),
-        name.alias("bill_name"),
-        bill_date.alias("bill_date"),
-        lenient_date(F.col("due_date_raw"), rules.date_formats).alias("due_date"),
-        first_dmy_date(F.col("payment_raw")).alias("payment_date"),
-        parse_amount(F.col("total_raw")).alias("total"),
-        parse_amount(F.col("paid_raw")).alias("paid"),
-        parse_amount(F.col("outstanding_raw")).alias("outstanding"),
-        F.col("paid_flag"),
-        F.col("unpaid_flag"),
-        lookup(extract(name, alternatives(k for k, _ in rules.months)), rules.months).alias(
-            "month_order"
-        ),
-        code.alias("category_code"),
-        lookup(code, inverse).alias("category"),
-        F.upper(extract(F.col("tags"), alternatives(rules.units), flags="(?i)")).alias("unit"),
-        F.upper(extract(F.col("tags"), rules.class_pattern)).alias("class_name"),
-        academic_year(bill_date).alias("academic_year"),
-    )
+    return raw.select(*[e.alias(n) for n, e in bill_expressions(rules).items()])
 
 
 def _source_order():

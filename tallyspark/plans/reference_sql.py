@@ -42,6 +42,8 @@ def reference_sql(name: str) -> str:
             ctes.append(f"{rel} AS (\n{_strip_comments(_read(fname)).strip()}\n)")
     if not ctes:
         return body
+    if body[:15].upper() == "WITH RECURSIVE ":
+        return "WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + body[15:]
     if body[:5].upper() == "WITH ":
         return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
     return "WITH " + ",\n".join(ctes) + "\n" + body
