@@ -16,7 +16,8 @@ from tallyspark.plans import identity as I
 from tallyspark.plans import ledger as L
 from tallyspark.plans import ledger_sketches as LS
 from tallyspark.plans import quality as Q
-from tallyspark.sources.tables import BILL_EXPORT, LEDGER_EXPORT, read_table
+from tallyspark.sources import workbooks as W
+from tallyspark.sources.tables import BILL_EXPORT, EXPORT_WORKBOOKS, LEDGER_EXPORT, read_table
 
 
 def bills(spark: SparkSession, root: str) -> DataFrame:
@@ -171,3 +172,19 @@ def bill_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_allocation_fifo(spark: SparkSession, root: str) -> DataFrame:
     return X.payment_allocation_fifo(bills(spark, root), ledger(spark, root))
+
+
+def uploads(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, EXPORT_WORKBOOKS)
+
+
+def ingest_bill_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    return W.ingest_bill_workbooks(uploads(spark, root))
+
+
+def ingest_ledger_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    return W.ingest_ledger_workbooks(uploads(spark, root))
+
+
+def workbook_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return W.workbook_rejects(uploads(spark, root))
