@@ -8,15 +8,19 @@ needs and runs its report with the report's default parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.plans import bill_analytics as BA
 from tallyspark.plans import bills as B
 from tallyspark.plans import cross as X
+from tallyspark.plans import dashboards as D
 from tallyspark.plans import identity as I
 from tallyspark.plans import ledger as L
 from tallyspark.plans import ledger_sketches as LS
 from tallyspark.plans import quality as Q
+from tallyspark.sources import export as E
 from tallyspark.sources import workbooks as W
+from tallyspark.session import work_dir
 from tallyspark.sources.tables import BILL_EXPORT, EXPORT_WORKBOOKS, LEDGER_EXPORT, read_table
 
 
@@ -188,3 +192,52 @@ def ingest_ledger_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 def workbook_rejects(spark: SparkSession, root: str) -> DataFrame:
     return W.workbook_rejects(uploads(spark, root))
+
+
+def ledger_span(ledger_df: DataFrame):
+    """Earliest and latest movement date, the default statement period."""
+    row = ledger_df.agg(F.min("txn_date").alias("s"), F.max("txn_date").alias("e")).first()
+    return row["s"], row["e"]
+
+
+def export_revenue_statement(
+    spark: SparkSession, root: str, start=None, end=None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the revenue statement for a period as one CSV file; return its lines.
+
+    Without a period the whole span of the ledger is used.
+    """
+    led = ledger(spark, root)
+    if start is None or end is None:
+        start, end = ledger_span(led)
+    lines = E.revenue_statement_lines(L.revenue_statement(led, start=start, end=end), start, end)
+    E.write_single_csv(
+        lines, out_dir or work_dir(spark, "statements"), E.statement_file_name("Pendapatan", start, end)
+    )
+    return lines
+
+
+def export_minimart_statement(
+    spark: SparkSession, root: str, start=None, end=None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the minimart statement for a period as one CSV file; return its lines."""
+    led = ledger(spark, root)
+    if start is None or end is None:
+        start, end = ledger_span(led)
+    lines = E.minimart_statement_lines(L.minimart_statement(led, start=start, end=end), start, end)
+    E.write_single_csv(
+        lines,
+        out_dir or work_dir(spark, "statements"),
+        E.statement_file_name("Transaksi Minimart", start, end),
+    )
+    return lines
+
+
+def bills_dashboard_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return D.bills_dashboard_batch(spark, bill_raw(spark, root), out_dir or work_dir(spark, "bills-dashboard"))
+
+
+def ledger_dashboard_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return D.ledger_dashboard_batch(
+        spark, ledger_raw(spark, root), out_dir or work_dir(spark, "ledger-dashboard")
+    )
