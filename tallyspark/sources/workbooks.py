@@ -87,7 +87,7 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
     return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
-def _rows_of(decoded: DataFrame, kind: str) -> DataFrame:
+def rows_of(decoded: DataFrame, kind: str) -> DataFrame:
     headers = HEADERS[kind]
     data = decoded.filter((F.col("kind") == kind) & F.col("src_row").isNotNull())
     return data.select(
@@ -99,12 +99,12 @@ def _rows_of(decoded: DataFrame, kind: str) -> DataFrame:
 
 def ingest_bill_workbooks(uploads: DataFrame) -> DataFrame:
     """One text row per data row of every readable bills workbook."""
-    return _rows_of(decode_uploads(uploads.filter(F.col("kind") == BILLS)), BILLS)
+    return rows_of(decode_uploads(uploads.filter(F.col("kind") == BILLS)), BILLS)
 
 
 def ingest_ledger_workbooks(uploads: DataFrame) -> DataFrame:
     """One text row per data row of every readable ledger workbook."""
-    return _rows_of(decode_uploads(uploads.filter(F.col("kind") == LEDGER)), LEDGER)
+    return rows_of(decode_uploads(uploads.filter(F.col("kind") == LEDGER)), LEDGER)
 
 
 def workbook_rejects(uploads: DataFrame) -> DataFrame:
@@ -116,11 +116,13 @@ def workbook_rejects(uploads: DataFrame) -> DataFrame:
 
 
 def load_status(decoded: DataFrame) -> DataFrame:
-    """Per file: ``loaded`` with its row count, or ``rejected`` with 0 rows."""
+    """Per file: ``loaded`` with its row count, or ``rejected`` with 0 rows and the reason."""
     status = decoded.filter(F.col("src_row").isNull())
     return status.select(
         "src_file",
         "kind",
         F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        "reason",
+        "message",
     )
