@@ -17,6 +17,7 @@ from tallyspark.plans import dashboards as D
 from tallyspark.plans import identity as I
 from tallyspark.plans import ledger as L
 from tallyspark.plans import ledger_sketches as LS
+from tallyspark.plans import models as M
 from tallyspark.plans import quality as Q
 from tallyspark.sources import export as E
 from tallyspark.sources import workbooks as W
@@ -109,6 +110,7 @@ class_arrears = _bill_report(BA.class_arrears)
 current_bills = _bill_report(BA.current_bills)
 approx_arrears_quantiles = _bill_report(BA.approx_arrears_quantiles)
 student_identity_clusters = _bill_report(I.student_identity_clusters)
+arrears_risk_model = _bill_report(M.arrears_risk_model)
 
 
 def bill_parse_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +166,7 @@ student_wallet_summary = _ledger_report(L.student_wallet_summary)
 monthly_unit_revenue_share = _ledger_report(L.monthly_unit_revenue_share)
 approx_distinct_payers = _ledger_report(LS.approx_distinct_payers)
 heavy_hitter_parties = _ledger_report(LS.heavy_hitter_parties)
+monthly_revenue_forecast = _ledger_report(M.monthly_revenue_forecast)
 
 
 def export_repeat_summary(spark: SparkSession, root: str) -> DataFrame:
