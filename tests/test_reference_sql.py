@@ -1,0 +1,22 @@
+"""Every report with a plain-SQL statement gives the same rows in Spark and DuckDB."""
+
+import os
+
+import pytest
+
+from tallyspark import jobs
+from tallyspark.plans.reference_sql import available, reference_sql
+from tests.compare import assert_same_rows
+
+NAMES = available()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, data_dir, name, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same_rows(getattr(jobs, name)(spark, root), reference_sql(name), root)
+
+
+def test_every_statement_has_a_job():
+    assert NAMES and all(hasattr(jobs, n) for n in NAMES)
