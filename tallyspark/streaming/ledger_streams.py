@@ -154,10 +154,11 @@ def windowed_daily_revenue(
     """Daily credit per unit from the ledger stream, closed after a lateness allowance.
 
     A native event-time aggregation: the watermark trails the latest
-    movement time by ``lateness``; a day is written once the watermark
-    passes its end, and movements arriving after that are dropped.  Rows
-    with a malformed time have no event time and are dropped one by one.
-    Returns the days written so far.
+    movement time by ``lateness``.  A day is closed and written once the
+    watermark has passed its end, and movements arriving for a closed day
+    are dropped (Spark may still count a late movement that arrives before
+    its day has been closed).  Rows with a malformed time have no event
+    time and are dropped one by one.  Returns the days written so far.
     """
     base = state.rstrip("/")
     stream = file_stream(spark, landing, LEDGER_RAW_SCHEMA, max_files_per_trigger)
