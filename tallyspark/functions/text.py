@@ -25,9 +25,19 @@ def alternatives(words: Iterable[str]) -> str:
     return "(" + "|".join(re.escape(w) for w in words) + ")"
 
 
+def extract_text(c: Column, pattern: str, flags: str = "") -> Column:
+    """First match of the pattern's first group, or ``''`` when there is none.
+
+    Chained extractions use this form: an empty input matches nothing, so
+    the result is the same as with null, and no expression is evaluated
+    twice when a filter is pushed below the projection.
+    """
+    return F.regexp_extract(c, _FLAGS + flags + pattern, 1)
+
+
 def extract(c: Column, pattern: str, flags: str = "") -> Column:
     """First match of the pattern's first group, or null when there is none."""
-    return F.nullif(F.regexp_extract(c, _FLAGS + flags + pattern, 1), F.lit(""))
+    return F.nullif(extract_text(c, pattern, flags), F.lit(""))
 
 
 def lookup(c: Column, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -66,14 +76,20 @@ def academic_year(d: Column) -> Column:
     return F.concat(y.cast("string"), F.lit("-"), (y + 1).cast("string"))
 
 
+# A match of "(.+)," can only start at a line start, since "." stops at a
+# line feed; anchoring says so and keeps comma-less lines linear to reject.
+HEAD_BEFORE_LAST_COMMA = r"(?m)^(.+),"
+LINE_AFTER_COMMA = r",\s\n(.+)"
+
+
 def head_before_last_comma(c: Column) -> Column:
     """In the first line holding a comma, the text up to its last comma."""
-    return extract(c, r"(.+),")
+    return extract(c, HEAD_BEFORE_LAST_COMMA)
 
 
 def line_after_comma(c: Column) -> Column:
     """The line after a comma, one whitespace character and a line feed."""
-    return extract(c, r",\s\n(.+)")
+    return extract(c, LINE_AFTER_COMMA)
 
 
 def strict_time(c: Column, fmt: str) -> Column:

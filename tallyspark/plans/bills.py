@@ -19,6 +19,7 @@ from tallyspark.functions.text import (
     alternatives,
     contains_ci,
     extract,
+    extract_text,
     first_dmy_date,
     lenient_date,
     lookup,
@@ -43,7 +44,7 @@ from tallyspark.rules import (
 def bill_expressions(rules: BillRules = DEFAULT_BILL_RULES) -> dict[str, Column]:
     """The normalized bill columns, by name, as expressions over a raw bill row."""
     name = F.col("bill_name")
-    code = lookup(extract(name, alternatives(rules.keywords)), rules.codes)
+    code = lookup(extract_text(name, alternatives(rules.keywords)), rules.codes)
     inverse = tuple((c, k) for k, c in rules.codes)
     bill_date = lenient_date(F.col("bill_date_raw"), rules.date_formats)
     months = alternatives(k for k, _ in rules.months)
@@ -61,10 +62,13 @@ def bill_expressions(rules: BillRules = DEFAULT_BILL_RULES) -> dict[str, Column]
         "outstanding": parse_amount(F.col("outstanding_raw")),
         "paid_flag": F.col("paid_flag"),
         "unpaid_flag": F.col("unpaid_flag"),
-        "month_order": lookup(extract(name, months), rules.months),
+        "month_order": lookup(extract_text(name, months), rules.months),
         "category_code": code,
         "category": lookup(code, inverse),
-        "unit": F.upper(extract(F.col("tags"), alternatives(rules.units), flags="(?i)")),
+        "unit": lookup(
+            F.upper(extract_text(F.col("tags"), alternatives(rules.units), flags="(?i)")),
+            tuple((u, u) for u in rules.units),
+        ),
         "class_name": F.upper(extract(F.col("tags"), rules.class_pattern)),
         "academic_year": academic_year(bill_date),
     }

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from tallyspark.functions.format import format_amount, format_date, share_label
 from tallyspark.functions.text import (
     TOTAL_TYPE,
+    HEAD_BEFORE_LAST_COMMA,
+    LINE_AFTER_COMMA,
     alternatives,
     extract,
+    extract_text,
     head_before_last_comma,
     line_after_comma,
     lookup,
@@ -88,25 +91,31 @@ def kept_rows(raw: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> Data
 
 
 def ledger_expressions(rules: LedgerRules = DEFAULT_LEDGER_RULES) -> list[Column]:
+    """The normalized ledger columns as expressions over a raw ledger row.
+
+    Account name and description are extracted once as text and reused; the
+    derived unit and category read that text, so no regular expression runs
+    twice for a row even when a report filters on a derived column.
+    """
     account = F.col("account_raw")
     party = F.col("party_raw")
-    account_name = line_after_comma(account)
-    description = head_before_last_comma(F.col("description_raw"))
-    overflow = F.coalesce(F.upper(description).contains(rules.overflow_marker.upper()), F.lit(False))
+    name_text = extract_text(account, LINE_AFTER_COMMA)
+    desc_text = extract_text(F.col("description_raw"), HEAD_BEFORE_LAST_COMMA)
+    overflow = F.upper(desc_text).contains(rules.overflow_marker.upper())
     names = alternatives(n for n, _ in rules.unit_names)
     return [
         F.col("src_file"),
         F.col("src_row"),
         parsed_time(rules).cast("date").alias("txn_date"),
         head_before_last_comma(account).alias("account_code"),
-        account_name.alias("account_name"),
-        extract(account_name, alternatives(rules.keywords)).alias("category"),
-        lookup(extract(account_name, names, flags="(?i)"), rules.unit_names).alias("unit"),
+        F.nullif(name_text, F.lit("")).alias("account_name"),
+        extract(name_text, alternatives(rules.keywords)).alias("category"),
+        lookup(extract_text(name_text, names, flags="(?i)"), rules.unit_names).alias("unit"),
         head_before_last_comma(party).alias("user_name"),
         F.when(overflow, F.lit(rules.foundation_holder))
         .otherwise(line_after_comma(party))
         .alias("holder_name"),
-        description.alias("description"),
+        F.nullif(desc_text, F.lit("")).alias("description"),
         parse_amount(F.col("debit_raw")).alias("debit"),
         parse_amount(F.col("credit_raw")).alias("credit"),
     ]
