@@ -111,6 +111,8 @@ current_bills = _bill_report(BA.current_bills)
 approx_arrears_quantiles = _bill_report(BA.approx_arrears_quantiles)
 student_identity_clusters = _bill_report(I.student_identity_clusters)
 arrears_risk_model = _bill_report(M.arrears_risk_model)
+collections_by_payment_month = _bill_report(BA.collections_by_payment_month)
+consecutive_unpaid_months = _bill_report(BA.consecutive_unpaid_months)
 
 
 def bill_parse_failures(spark: SparkSession, root: str) -> DataFrame:

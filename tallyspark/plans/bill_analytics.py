@@ -198,3 +198,56 @@ def approx_arrears_quantiles(bills: DataFrame, accuracy: int = 10_000) -> DataFr
         "students",
         *[F.col("_q")[i].cast(TOTAL_TYPE).alias(n) for i, n in enumerate(("p50", "p90", "p99"))],
     )
+
+
+def collections_by_payment_month(bills: DataFrame) -> DataFrame:
+    """Money collected per unit and calendar month of payment.
+
+    The cash view of the bill exports: each bill with a payment date adds
+    its paid amount to the month it was paid in, whatever month it was
+    billed for.  Bills are taken in their current state, so a bill exported
+    again in a later workbook is counted once.  Null unit is a group.
+    """
+    paid = current_bills(bills).filter(F.col("payment_date").isNotNull())
+    return paid.groupBy(
+        "unit", F.date_format("payment_date", "yyyy-MM").alias("month")
+    ).agg(F.count(F.lit(1)).alias("bills"), sum0("paid").alias("paid"))
+
+
+def consecutive_unpaid_months(bills: DataFrame, min_months: int = 3) -> DataFrame:
+    """Students with a run of at least ``min_months`` unpaid tuition months in one year.
+
+    Runs are found as gaps and islands over the month number within each
+    student's academic year: consecutive unpaid months share the value of
+    month minus rank.  Each window holds one student's year, at most twelve
+    rows, so no group can grow with the data.  Bills are taken in their
+    current state.
+    """
+    months = (
+        current_bills(bills)
+        .filter(
+            (F.col("category") == "SPP")
+            & (F.col("unpaid_flag") == UNPAID_WORD)
+            & F.col("student_id").isNotNull()
+            & F.col("academic_year").isNotNull()
+            & F.col("month_order").isNotNull()
+        )
+        .groupBy("student_id", "academic_year", F.col("month_order").cast("int").alias("m"))
+        .agg(sum0("outstanding").alias("owed"))
+    )
+    w = Window.partitionBy("student_id", "academic_year").orderBy("m")
+    islands = months.withColumn("_island", F.col("m") - F.row_number().over(w))
+    runs = islands.groupBy("student_id", "academic_year", "_island").agg(
+        F.min("m").alias("first_month"),
+        F.max("m").alias("last_month"),
+        F.count(F.lit(1)).alias("months"),
+        sum0("owed").alias("outstanding"),
+    )
+    return runs.filter(F.col("months") >= min_months).select(
+        "student_id",
+        "academic_year",
+        F.lpad(F.col("first_month").cast("string"), 2, "0").alias("first_month"),
+        F.lpad(F.col("last_month").cast("string"), 2, "0").alias("last_month"),
+        "months",
+        "outstanding",
+    )
