@@ -65,8 +65,7 @@ def student_arrears_lines(spark: SparkSession, root: str) -> DataFrame:
     return B.student_arrears_lines(bills(spark, root))
 
 
-# A search text that matches part of every generated student number; the
-# report itself takes any text.
+# The search text used when none is given; the report takes any text.
 DEFAULT_SEARCH_TEXT = "0"
 
 

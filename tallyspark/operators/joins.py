@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.session import checkpoint_dir
+
 # Largest row count of a key list that is shipped to every executor.  File
 # names and account codes are short, so this stays well under 50 MB.
 MAX_BROADCAST_ROWS = 200_000
@@ -29,10 +30,13 @@ class SizedSide:
 def measure(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> SizedSide:
     """Count a (usually aggregated) join side and decide whether to broadcast it.
 
-    The side is persisted so the count and the join read it once.  Beyond
-    ``max_rows`` the join stays a shuffle join, which adaptive execution can
-    still split for skew.
+    The side is written once to the shared checkpoint folder, so the count
+    and the join read the same small table, a lost executor does not
+    recompute it, and no cache entry outlives the job.  Beyond ``max_rows``
+    the join stays a shuffle join, which adaptive execution can still split
+    for skew.
     """
-    kept = side.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(side.sparkSession)
+    kept = side.checkpoint(eager=True)
     n = kept.count()
     return SizedSide(kept, n, n <= max_rows)

@@ -14,15 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.format import capitalize, format_date
+from tallyspark.functions.fields import (
+    bill_category_code,
+    bill_category_label,
+    fill_missing,
+    month_order,
+    period_label,
+    status_matches,
+    tag_class,
+    tag_unit,
+)
 from tallyspark.functions.text import (
     academic_year,
-    alternatives,
     contains_ci,
-    extract,
-    extract_text,
     first_dmy_date,
     lenient_date,
-    lookup,
     parse_amount,
     sum0,
 )
@@ -44,10 +50,8 @@ from tallyspark.rules import (
 def bill_expressions(rules: BillRules = DEFAULT_BILL_RULES) -> dict[str, Column]:
     """The normalized bill columns, by name, as expressions over a raw bill row."""
     name = F.col("bill_name")
-    code = lookup(extract_text(name, alternatives(rules.keywords)), rules.codes)
-    inverse = tuple((c, k) for k, c in rules.codes)
+    code = bill_category_code(name, rules)
     bill_date = lenient_date(F.col("bill_date_raw"), rules.date_formats)
-    months = alternatives(k for k, _ in rules.months)
     return {
         "src_file": F.col("src_file"),
         "src_row": F.col("src_row"),
@@ -62,14 +66,11 @@ def bill_expressions(rules: BillRules = DEFAULT_BILL_RULES) -> dict[str, Column]
         "outstanding": parse_amount(F.col("outstanding_raw")),
         "paid_flag": F.col("paid_flag"),
         "unpaid_flag": F.col("unpaid_flag"),
-        "month_order": lookup(extract_text(name, months), rules.months),
+        "month_order": month_order(name, rules),
         "category_code": code,
-        "category": lookup(code, inverse),
-        "unit": lookup(
-            F.upper(extract_text(F.col("tags"), alternatives(rules.units), flags="(?i)")),
-            tuple((u, u) for u in rules.units),
-        ),
-        "class_name": F.upper(extract(F.col("tags"), rules.class_pattern)),
+        "category": bill_category_label(code, rules),
+        "unit": tag_unit(F.col("tags"), rules),
+        "class_name": tag_class(F.col("tags"), rules),
         "academic_year": academic_year(bill_date),
     }
 
@@ -127,7 +128,7 @@ def bill_summary(bills: DataFrame, units: Sequence | None = None) -> DataFrame:
         F.when(no_due, na).otherwise(format_date(F.col("_first_due"))).alias("first_due"),
         F.when(no_due, na).otherwise(format_date(F.col("_last_due"))).alias("last_due"),
         F.when(no_due, na)
-        .otherwise(F.coalesce(format_date(F.col("_last_payment")), na))
+        .otherwise(fill_missing(format_date(F.col("_last_payment")), NOT_AVAILABLE))
         .alias("last_payment"),
     )
 
@@ -148,10 +149,9 @@ def bill_period_series(
     (not trimmed).  Monthly categories group by label and month; the others
     by label alone.  Same-named bills of different years merge.
     """
-    prefixes = "|".join(rules.period_prefixes)
     monthly = _monthly(rules)
     sel = _select_category(filter_in(bills, "unit", units), category)
-    sel = sel.withColumn("period", F.regexp_replace(F.col("bill_name"), prefixes, ""))
+    sel = sel.withColumn("period", period_label(F.col("bill_name"), rules))
     sel = sel.filter(F.col("period").isNotNull() & (~monthly | F.col("month_order").isNotNull()))
     grouped = sel.groupBy(
         "category",
@@ -211,10 +211,7 @@ def bill_status_roster(
     sel = bills.filter(
         F.col("bill_name").isNotNull() if bill_name is None else F.col("bill_name") == bill_name
     )
-    matched = F.filter(
-        F.array(*[F.lit(s) for s in statuses]),
-        lambda s: F.coalesce((F.col("paid_flag") == s) | (F.col("unpaid_flag") == s), F.lit(False)),
-    )
+    matched = F.filter(F.array(*[F.lit(s) for s in statuses]), lambda s: status_matches(s))
     rows = sel.select(
         "bill_name",
         F.explode(matched).alias("status"),
@@ -273,7 +270,7 @@ def student_arrears_summary(
     return agg.select(
         "student_id",
         F.col("_first.student_name").alias("student_name"),
-        F.coalesce(F.col("_first.class_name"), F.lit(" ")).alias("class_name"),
+        fill_missing(F.col("_first.class_name"), " ").alias("class_name"),
         "outstanding",
     )
 

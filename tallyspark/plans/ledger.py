@@ -14,21 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.format import format_amount, format_date, share_label
+from tallyspark.functions.fields import (
+    account_unit,
+    description_head_text,
+    ledger_category,
+    line_after_comma_text,
+    reassign_overflow,
+    split_cell,
+)
 from tallyspark.functions.text import (
     TOTAL_TYPE,
-    HEAD_BEFORE_LAST_COMMA,
-    LINE_AFTER_COMMA,
-    alternatives,
-    extract,
-    extract_text,
-    head_before_last_comma,
-    line_after_comma,
-    lookup,
     month_text,
     parse_amount,
     strict_time,
     sum0,
 )
+from tallyspark.operators.joins import measure
 from tallyspark.operators.relational import (
     SOURCE_ORDER,
     append_total,
@@ -40,7 +41,6 @@ from tallyspark.operators.relational import (
     number_rows,
     share_of_total,
 )
-from tallyspark.operators.joins import measure
 from tallyspark.rules import DEFAULT_LEDGER_RULES, LedgerRules
 
 LEDGER_COLUMNS = (
@@ -94,27 +94,24 @@ def ledger_expressions(rules: LedgerRules = DEFAULT_LEDGER_RULES) -> list[Column
     """The normalized ledger columns as expressions over a raw ledger row.
 
     Account name and description are extracted once as text and reused; the
-    derived unit and category read that text, so no regular expression runs
-    twice for a row even when a report filters on a derived column.
+    derived unit, category and holder read that text, so no regular
+    expression runs twice for a row even when a report filters on a derived
+    column.
     """
-    account = F.col("account_raw")
-    party = F.col("party_raw")
-    name_text = extract_text(account, LINE_AFTER_COMMA)
-    desc_text = extract_text(F.col("description_raw"), HEAD_BEFORE_LAST_COMMA)
-    overflow = F.upper(desc_text).contains(rules.overflow_marker.upper())
-    names = alternatives(n for n, _ in rules.unit_names)
+    account_code, _ = split_cell(F.col("account_raw"))
+    user_name, holder = split_cell(F.col("party_raw"))
+    name_text = line_after_comma_text(F.col("account_raw"))
+    desc_text = description_head_text(F.col("description_raw"))
     return [
         F.col("src_file"),
         F.col("src_row"),
         parsed_time(rules).cast("date").alias("txn_date"),
-        head_before_last_comma(account).alias("account_code"),
+        account_code.alias("account_code"),
         F.nullif(name_text, F.lit("")).alias("account_name"),
-        extract(name_text, alternatives(rules.keywords)).alias("category"),
-        lookup(extract_text(name_text, names, flags="(?i)"), rules.unit_names).alias("unit"),
-        head_before_last_comma(party).alias("user_name"),
-        F.when(overflow, F.lit(rules.foundation_holder))
-        .otherwise(line_after_comma(party))
-        .alias("holder_name"),
+        ledger_category(name_text, rules).alias("category"),
+        account_unit(name_text, rules).alias("unit"),
+        user_name.alias("user_name"),
+        reassign_overflow(desc_text, holder, rules).alias("holder_name"),
         F.nullif(desc_text, F.lit("")).alias("description"),
         parse_amount(F.col("debit_raw")).alias("debit"),
         parse_amount(F.col("credit_raw")).alias("credit"),

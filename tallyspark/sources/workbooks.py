@@ -81,6 +81,29 @@ def _decode_batches(batches):
         )
 
 
+def read_workbook_folder(
+    spark, path: str, kind: str, pattern: str = "*.xlsx", recursive: bool = False
+) -> DataFrame:
+    """Uploads from a folder of spreadsheet files, in the upload table's shape.
+
+    Uses Spark's ``binaryFile`` source, so listing and reading the files is
+    distributed; ``kind`` says which export the files are (``bills`` or
+    ``ledger``), the file's modification time stands for when it arrived.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", str(recursive).lower())
+        .load(path)
+    )
+    return files.select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        F.lit(kind).alias("kind"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content"),
+    )
+
+
 def decode_uploads(uploads: DataFrame) -> DataFrame:
     """Decode every upload: status records (``src_row`` null) and data records."""
     files = uploads.select("file_name", "kind", "content")

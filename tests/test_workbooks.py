@@ -93,3 +93,17 @@ def test_round_trip_of_export_rows_through_a_workbook(spark, data_dir):
     decoded = xlsx.decode_workbook(content, tuple(LEDGER_HEADERS), "%d-%m-%Y %H:%M")
     expected = [[r[f] for f in fields] for r in rows if any(r[f] for f in fields)]
     assert [cells for _, cells in decoded] == [[v if v else None for v in e] for e in expected]
+
+
+def test_a_folder_of_workbooks_is_read_and_decoded(spark, scratch):
+    folder = os.path.join(scratch, "uploads")
+    os.makedirs(folder)
+    for i in range(3):
+        content = workbook([[BILL_HEADERS, [str(i), f"Siswa {i}"]]])
+        with open(os.path.join(folder, f"tagihan_{i}.xlsx"), "wb") as f:
+            f.write(content)
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("not a workbook")
+    ups = W.read_workbook_folder(spark, folder, W.BILLS)
+    got = sorted((r.src_file, r.student_id) for r in W.ingest_bill_workbooks(ups).collect())
+    assert got == [("tagihan_0.xlsx", "0"), ("tagihan_1.xlsx", "1"), ("tagihan_2.xlsx", "2")]
