@@ -180,40 +180,33 @@ def append_total(
     label_col: str,
     blank_cols: Sequence[str],
     measures: Sequence[str],
-    null_cols: Sequence[str] = SOURCE_ORDER,
     only_if_lines: bool = False,
 ) -> DataFrame:
     """Lines followed by a ``Total`` row holding the sums of ``measures``.
 
-    Text columns of the total row are empty strings, source columns null.
-    With ``only_if_lines`` no total row is added to an empty listing.
+    In the total row the label column reads ``Total``, ``blank_cols`` hold
+    empty strings and every other column is null.  With ``only_if_lines``
+    an empty listing gets no total row either.  The total is a global
+    aggregate with partial sums per task, not a window over the listing.
     """
-    aggs = [sum0(m).alias(m) for m in measures]
-    if only_if_lines:
-        aggs.append(F.count(F.lit(1)).alias("_lines"))
+    aggs = [sum0(m).alias(m) for m in measures] + [F.count(F.lit(1)).alias("_lines")]
     total = lines.agg(*aggs)
     if only_if_lines:
-        total = total.filter(F.col("_lines") > 0).drop("_lines")
-    schema = {f.name: f.dataType for f in lines.schema.fields}
-    total = total.select(
-        *[
-            (
-                F.lit("Total").alias(c)
-                if c == label_col
-                else F.lit("").alias(c)
-                if c in blank_cols
-                else F.lit(None).cast(schema[c]).alias(c)
-                if c in null_cols
-                else F.col(c).cast(schema[c]).alias(c)
-                if c in measures
-                else F.lit(None).cast(schema[c]).alias(c)
-            )
-            for c in lines.columns
-            if c != "is_total"
-        ],
-        F.lit(True).alias("is_total"),
-    )
-    body = lines.withColumn("is_total", F.lit(False)) if "is_total" not in lines.columns else lines
+        total = total.filter(F.col("_lines") > 0)
+    types = {f.name: f.dataType for f in lines.schema.fields}
+
+    def total_value(c: str) -> Column:
+        if c == label_col:
+            return F.lit("Total")
+        if c in blank_cols:
+            return F.lit("")
+        if c in measures:
+            return F.col(c).cast(types[c])
+        return F.lit(None).cast(types[c])
+
+    columns = [c for c in lines.columns if c != "is_total"]
+    total = total.select(*[total_value(c).alias(c) for c in columns], F.lit(True).alias("is_total"))
+    body = lines.select(*columns, F.lit(False).alias("is_total"))
     return body.unionByName(total)
 
 
