@@ -1,42 +1,51 @@
-"""Join helpers that keep broadcasts behind an explicit size check."""
+"""Excluding rows by a small key list, with the list's size checked first."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import checkpoint_dir
-
-# Largest row count of a key list that is shipped to every executor.  File
-# names and account codes are short, so this stays well under 50 MB.
+# Largest key list shipped to every executor.  File names are short, so
+# this stays well under 50 MB, the same order as a broadcast join's side.
 MAX_BROADCAST_ROWS = 200_000
 
+# Key lists up to this size are written into the filter itself, where the
+# Parquet reader can use them.
+MAX_INLINE_KEYS = 1_000
 
-@dataclass
-class SizedSide:
-    """A small join side, measured once."""
-
-    frame: DataFrame
-    rows: int
-    broadcast: bool
 
-    def join_to(self, big: DataFrame, on, how: str) -> DataFrame:
-        side = F.broadcast(self.frame) if self.broadcast else self.frame
-        return big.join(side, on, how)
+def bounded_keys(side: DataFrame, column: str, max_rows: int = MAX_BROADCAST_ROWS) -> list | None:
+    """The distinct values of ``column`` in ``side``, or None when there are more than ``max_rows``.
 
-
-def measure(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> SizedSide:
-    """Count a (usually aggregated) join side and decide whether to broadcast it.
-
-    The side is written once to the shared checkpoint folder, so the count
-    and the join read the same small table, a lost executor does not
-    recompute it, and no cache entry outlives the job.  Beyond ``max_rows``
-    the join stays a shuffle join, which adaptive execution can still split
-    for skew.
+    At most ``max_rows + 1`` values ever reach the driver.
+    """
+    rows = side.select(column).distinct().limit(max_rows + 1).collect()
+    return None if len(rows) > max_rows else [r[0] for r in rows]
+
+
+def exclude_keys(
+    big: DataFrame,
+    side: DataFrame,
+    column: str,
+    max_inline: int = MAX_INLINE_KEYS,
+    max_broadcast: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Rows of ``big`` whose ``column`` value does not occur in ``side``.
+
+    The key list is measured before it is used: none means no join at all,
+    a short list becomes an ``IN`` filter, a longer one within the bound is
+    broadcast, and beyond the bound the anti join stays a shuffle join.  A
+    null key is never excluded.
     """
-    checkpoint_dir(side.sparkSession)
-    kept = side.checkpoint(eager=True)
-    n = kept.count()
-    return SizedSide(kept, n, n <= max_rows)
+    keys = bounded_keys(side, column, max_broadcast)
+    if keys is None:
+        return big.join(side.select(column).distinct(), column, "left_anti")
+    keys = [k for k in keys if k is not None]
+    if not keys:
+        return big
+    c = F.col(column)
+    if len(keys) <= max_inline:
+        return big.filter(c.isNull() | ~c.isin(keys))
+    field = side.schema[column]
+    small = big.sparkSession.createDataFrame([(k,) for k in keys], f"{column} {field.dataType.simpleString()}")
+    return big.join(F.broadcast(small), column, "left_anti")

@@ -204,9 +204,13 @@ def append_total(
             return F.col(c).cast(types[c])
         return F.lit(None).cast(types[c])
 
-    columns = [c for c in lines.columns if c != "is_total"]
-    total = total.select(*[total_value(c).alias(c) for c in columns], F.lit(True).alias("is_total"))
-    body = lines.select(*columns, F.lit(False).alias("is_total"))
+    columns = lines.columns if "is_total" in lines.columns else [*lines.columns, "is_total"]
+    total = total.select(
+        *[(F.lit(True) if c == "is_total" else total_value(c)).alias(c) for c in columns]
+    )
+    body = lines.select(
+        *[(F.lit(False) if c == "is_total" else F.col(c)).alias(c) for c in columns]
+    )
     return body.unionByName(total)
 
 

@@ -1,9 +1,10 @@
 """Balance ledger: normalization, rejected workbooks and the ledger reports.
 
 A workbook (``src_file``) holding any malformed movement time is rejected
-whole, so normalization needs the list of such files.  That list is an
-aggregate with one row per bad file; it is broadcast only after its size has
-been checked, otherwise the anti join falls back to a shuffle join.
+whole, so normalization needs the list of such files.  That list has one
+entry per bad workbook; its size is checked before it is used, so it is
+applied as a filter or a broadcast only when it is small, and as a shuffle
+anti join otherwise.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from tallyspark.functions.text import (
     strict_time,
     sum0,
 )
-from tallyspark.operators.joins import measure
+from tallyspark.operators.joins import exclude_keys
 from tallyspark.operators.relational import (
     SOURCE_ORDER,
     append_total,
@@ -84,10 +85,7 @@ def ledger_rejected_files(raw: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RU
 
 def kept_rows(raw: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
     """Raw rows of the workbooks that normalization accepts."""
-    bad_files = measure(raw.filter(malformed_time(rules)).select("src_file").distinct())
-    if bad_files.rows == 0:
-        return raw
-    return bad_files.join_to(raw, "src_file", "left_anti")
+    return exclude_keys(raw, raw.filter(malformed_time(rules)), "src_file")
 
 
 def ledger_expressions(rules: LedgerRules = DEFAULT_LEDGER_RULES) -> list[Column]:
