@@ -1,7 +1,7 @@
 """Plain-SQL statements of what reports return, for cross-checking in DuckDB.
 
 Each report's ``<name>.sql`` beside this module reads the normalized
-``bills`` or ``ledger`` relation; :func:`reference_sql` prefixes the
+``bills`` or ``ledger`` relation; :func:`sql_statement` prefixes the
 normalization so the statement runs over the raw export tables alone.
 """
 
@@ -20,7 +20,7 @@ def _read(name: str) -> str:
     return resources.files("tallyspark.plans").joinpath(name).read_text()
 
 
-def available() -> list[str]:
+def statement_names() -> list[str]:
     base_files = set(_BASES.values())
     return sorted(
         p.name[:-4]
@@ -33,7 +33,7 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The report's SQL with the normalized relations it uses defined inline."""
     body = _strip_comments(_read(f"{name}.sql")).strip()
     ctes = []

@@ -5,17 +5,17 @@ import os
 import pytest
 
 from tallyspark import jobs
-from tallyspark.plans.reference_sql import available, reference_sql
+from tallyspark.plans.sql_statements import sql_statement, statement_names
 from tests.compare import assert_same_rows
 
-NAMES = available()
+NAMES = statement_names()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_sql_statement(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
-    assert_same_rows(getattr(jobs, name)(spark, root), reference_sql(name), root)
+    assert_same_rows(getattr(jobs, name)(spark, root), sql_statement(name), root)
 
 
 def test_every_statement_has_a_job():
