@@ -59,26 +59,28 @@ DECODED_SCHEMA = (
 )
 
 
+_DECODED_COLUMNS = ["src_file", "kind", "src_row", "cells", "reason", "message", "rows"]
+
+
+def _decode_one(name, kind, content) -> list[tuple]:
+    """Status record plus data records of one upload."""
+    headers = HEADERS.get(kind)
+    if headers is None:
+        return [(name, kind, None, None, xlsx.UNREADABLE, f"unknown kind {kind!r}", 0)]
+    try:
+        rows = xlsx.decode_workbook(content, tuple(h for h, _ in headers), DATE_FORMATS[kind])
+    except xlsx.WorkbookError as e:
+        return [(name, kind, None, None, e.reason, e.message, 0)]
+    out = [(name, kind, None, None, None, None, len(rows))]
+    out.extend((name, kind, r, cells, None, None, None) for r, cells in rows)
+    return out
+
+
 def _decode_batches(batches):
+    # One output frame per workbook, so memory holds one decoded file at a time.
     for pdf in batches:
-        out = []
         for name, kind, content in zip(pdf["file_name"], pdf["kind"], pdf["content"]):
-            headers = HEADERS.get(kind)
-            if headers is None:
-                out.append((name, kind, None, None, xlsx.UNREADABLE, f"unknown kind {kind!r}", 0))
-                continue
-            try:
-                rows = xlsx.decode_workbook(
-                    content, tuple(h for h, _ in headers), DATE_FORMATS[kind]
-                )
-            except xlsx.WorkbookError as e:
-                out.append((name, kind, None, None, e.reason, e.message, 0))
-                continue
-            out.append((name, kind, None, None, None, None, len(rows)))
-            out.extend((name, kind, r, cells, None, None, None) for r, cells in rows)
-        yield pd.DataFrame(
-            out, columns=["src_file", "kind", "src_row", "cells", "reason", "message", "rows"]
-        )
+            yield pd.DataFrame(_decode_one(name, kind, content), columns=_DECODED_COLUMNS)
 
 
 def read_workbook_folder(
