@@ -14,7 +14,10 @@ def student_identity_clusters(bills: DataFrame) -> DataFrame:
 
     Label propagation on the bipartite graph of numbers and name keys: each
     round gives a name the smallest label of its numbers and a number the
-    smallest label of its names, until no label changes.  Every round is
+    smallest label of its names, then lets every number take its label's
+    label (a label is itself a number of the same cluster), which shortens
+    long chains of shared names geometrically.  Rounds repeat until no
+    label changes.  Every round is
     checkpointed to the shared checkpoint folder, so lineage stays short and
     a lost executor only repeats the current round.  A number with no named
     row is a cluster of its own.
@@ -35,13 +38,21 @@ def student_identity_clusters(bills: DataFrame) -> DataFrame:
         reach = edges.join(name_label, "name_key").groupBy("student_id").agg(
             F.min("_nl").alias("_cand")
         )
+        hop = labels.join(reach, "student_id", "left").select(
+            "student_id",
+            F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("_cand"), F.col("label"))).alias("label"),
+        )
+        jump = hop.select(F.col("student_id").alias("label"), F.col("label").alias("_jump"))
         new = (
-            labels.join(reach, "student_id", "left")
+            hop.join(jump, "label", "left")
             .select(
                 "student_id",
-                F.least(F.col("label"), F.coalesce(F.col("_cand"), F.col("label"))).alias("label"),
-                (F.col("_cand") < F.col("label")).alias("_moved"),
+                F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
+                "_old",
             )
+            .withColumn("_moved", F.col("label") < F.col("_old"))
+            .drop("_old")
             .checkpoint()
         )
         moved = new.filter(F.col("_moved")).limit(1).count()

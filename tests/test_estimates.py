@@ -96,6 +96,18 @@ def test_identity_clusters_match_union_find(spark):
     assert got == {x: (c, sizes[c]) for x, c in comp.items()}
 
 
+def test_identity_clusters_follow_a_long_chain(spark):
+    # Made-up chain: id i shares a name with id i + 1, numbered so labels must travel far.
+    n = 40
+    rows = []
+    for i in range(n):
+        sid = f"{1000 + (i * 7) % n:04d}"
+        rows.append(bill(2 * i, student_id=sid, student_name=f"name{i}"))
+        rows.append(bill(2 * i + 1, student_id=sid, student_name=f"name{i + 1}"))
+    got = I.student_identity_clusters(B.normalize_bills(bill_rows(spark, rows))).collect()
+    assert {r.cluster_id for r in got} == {"1000"} and {r.size for r in got} == {n}
+
+
 def test_fifo_allocation_pays_the_oldest_bills_first(spark):
     bills = [
         bill(1, bill_name="SPP BULAN AGUSTUS", due_date_raw="2024-08-11", bill_date_raw="2024-08-01"),
