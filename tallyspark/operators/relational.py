@@ -104,12 +104,15 @@ def number_rows(
     order: Sequence[Column],
     name: str = "row_no",
     running: dict[str, str] | None = None,
+    group_first: dict[str, tuple[str, Sequence[str]]] | None = None,
 ) -> DataFrame:
     """Number rows from 1 within each group of ``by`` in ``order``.
 
     ``running`` maps output names to measures whose running sum (this row
-    included) is wanted as well.  ``order`` must make ties impossible except
-    between identical rows.
+    included) is wanted as well.  ``group_first`` maps output names to
+    ``(column, order columns)``: the column's value on the group's first row
+    by that other order, repeated on every row.  ``order`` must make ties
+    impossible except between identical rows.
 
     The rows are range-partitioned on the group and the order together, so a
     group holding a large share of all rows is cut into several slices that
@@ -118,6 +121,7 @@ def number_rows(
     group.  Group keys must be non-null.
     """
     running = running or {}
+    group_first = group_first or {}
     keys = cols(by)
     ranged = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     local_w = Window.partitionBy(*keys, F.col("_slice")).orderBy(*order)
@@ -128,9 +132,14 @@ def number_rows(
             f"_local_{out}", F.sum(F.coalesce(F.col(measure), F.lit(0))).over(cum_w)
         )
 
-    slice_aggs = [F.count(F.lit(1)).alias("_n")] + [
-        F.sum(F.coalesce(F.col(m), F.lit(0))).alias(f"_s_{out}") for out, m in running.items()
-    ]
+    slice_aggs = (
+        [F.count(F.lit(1)).alias("_n")]
+        + [F.sum(F.coalesce(F.col(m), F.lit(0))).alias(f"_s_{out}") for out, m in running.items()]
+        + [
+            F.min(F.struct(*[F.col(o) for o in first_order], F.col(value).alias("_v"))).alias(f"_f_{out}")
+            for out, (value, first_order) in group_first.items()
+        ]
+    )
     sizes = ranged.groupBy(*keys, F.col("_slice")).agg(*slice_aggs)
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1
@@ -143,6 +152,10 @@ def number_rows(
             F.coalesce(F.sum(f"_s_{out}").over(before), F.lit(0)).alias(f"_off_{out}")
             for out in running
         ],
+        *[
+            F.min(f"_f_{out}").over(Window.partitionBy(*keys)).getField("_v").alias(out)
+            for out in group_first
+        ],
     )
     joined = local.join(offsets, [*by, "_slice"], "inner")
     out = joined.withColumn(name, (F.col("_off_n") + F.col("_local_no")).cast("int"))

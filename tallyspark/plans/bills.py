@@ -300,15 +300,15 @@ def student_recap(bills: DataFrame, student_id: str | None = None) -> DataFrame:
     """Every bill of each student by category code and month, with payment dates.
 
     The name shown is the one on the student's first row in source order,
-    even when it is null.
+    even when it is null.  It is carried by the per-slice table the
+    numbering joins anyway, so no extra join over the bills is needed.
     """
     sel = _select_student(bills, student_id)
-    names = sel.groupBy("student_id").agg(
-        F.min_by("student_name", F.struct("src_file", "src_row")).alias("_name")
-    )
     order = [*nulls_last("category_code"), *nulls_last("month_order"), *_source_order()]
-    numbered = number_rows(sel, ["student_id"], order)
-    return numbered.join(names, "student_id").select(
+    numbered = number_rows(
+        sel, ["student_id"], order, group_first={"_name": ("student_name", ("src_file", "src_row"))}
+    )
+    return numbered.select(
         "student_id",
         F.col("_name").alias("student_name"),
         "row_no",
