@@ -69,7 +69,10 @@ def grouped_sums(
     ``groupby`` does; otherwise null is a group of its own.
     """
     if drop_null_keys and keys:
-        df = df.dropna(subset=list(keys))
+        not_null = F.lit(True)
+        for k in keys:
+            not_null = not_null & F.col(k).isNotNull()
+        df = df.filter(not_null)
     aggs = []
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
