@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import TOTAL_TYPE, sum0
+from tallyspark.session import checkpoint_dir
 
 SOURCE_ORDER = ("src_file", "src_row")
 
@@ -117,16 +118,32 @@ def number_rows(
     by that other order, repeated on every row.  ``order`` must make ties
     impossible except between identical rows.
 
-    The rows are range-partitioned on the group and the order together, so a
-    group holding a large share of all rows is cut into several slices that
-    are numbered in parallel.  A small table of per-slice counts then gives
-    each slice its offset within the group.  No task ever holds a whole hot
-    group.  Group keys must be non-null.
+    The rows are range-partitioned on the group, the order and a unique
+    tie-breaker together, so a group holding a large share of all rows, even
+    one made of copies of a single row, is cut into several slices that are
+    numbered in parallel.  The sliced rows are checkpointed to the shared
+    checkpoint folder, so the numbering and the per-slice counts read the
+    same slices.  A small table of per-slice counts then gives each slice
+    its offset within the group.  No task ever holds a whole hot group.
+    Group keys must be non-null.
     """
     running = running or {}
     group_first = group_first or {}
     keys = cols(by)
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A unique tie-breaker ends the range key: identical rows are
+    # interchangeable, so copies of one row may be spread over slices too.
+    order = [*order, F.col("_tie")]
+    # The sliced rows are written once: both the per-slice numbering and
+    # the per-slice counts below must see the same slice of every row.
+    ranged = (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(slices, *keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local_w = Window.partitionBy(*keys, F.col("_slice")).orderBy(*order)
     cum_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local_no", F.row_number().over(local_w))
@@ -164,7 +181,7 @@ def number_rows(
     out = joined.withColumn(name, (F.col("_off_n") + F.col("_local_no")).cast("int"))
     for o in running:
         out = out.withColumn(o, (F.col(f"_off_{o}") + F.col(f"_local_{o}")).cast(TOTAL_TYPE))
-    helper = ["_slice", "_local_no", "_off_n"] + [
+    helper = ["_slice", "_tie", "_local_no", "_off_n"] + [
         c for o in running for c in (f"_local_{o}", f"_off_{o}")
     ]
     return out.drop(*helper)

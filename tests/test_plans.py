@@ -31,6 +31,11 @@ def test_scan_reads_only_the_needed_columns(spark, data_dir):
     assert "IsNotNull(unpaid_flag)" in plan or "EqualTo(unpaid_flag,Belum)" in plan
 
 
-def test_hot_groups_are_range_partitioned_before_numbering(spark, data_dir):
+def test_hot_groups_are_numbered_per_slice(spark, data_dir):
+    import re
+
     df = jobs.bill_status_roster(spark, os.path.join(data_dir, "sf0.001"))
-    assert "rangepartitioning" in plan_text(df)
+    plan = plan_text(df)
+    assert "ExistingRDD" in plan
+    numbering = re.findall(r"Window \[row_number\(\).*?\], \[(.*?)\]", plan)
+    assert numbering and all("_slice" in w for w in numbering)

@@ -86,3 +86,14 @@ def test_exclude_keys_gives_the_same_rows_on_every_path(spark):
         got = sorted(r.v for r in exclude_keys(big, side, "f", max_inline=inline, max_broadcast=bcast).collect())
         assert got == want
     assert exclude_keys(big, side.limit(0), "f").count() == 501
+
+
+def test_number_rows_spreads_a_group_of_copies(spark):
+    copies = [("hot", "f1", 7, 5)] * 3000 + [("hot", "f0", 1, 2), ("cold", "f2", 3, 4)]
+    df = spark.createDataFrame(copies, "g string, f string, r int, amount int").repartition(6)
+    got = number_rows(df, ["g"], [F.col("f"), F.col("r")], running={"bal": "amount"})
+    hot = sorted((r.row_no, r.f, r.bal) for r in got.filter("g = 'hot'").collect())
+    assert [n for n, _, _ in hot] == list(range(1, 3002))
+    assert hot[0][1] == "f0" and hot[-1][2] == 2 + 5 * 3000
+    slices = got.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    assert int(slices) > 1
