@@ -35,7 +35,12 @@ def _strip_comments(sql: str) -> str:
 
 def sql_statement(name: str) -> str:
     """The report's SQL with the normalized relations it uses defined inline."""
-    body = _strip_comments(_read(f"{name}.sql")).strip()
+    return with_normalized(_read(f"{name}.sql"))
+
+
+def with_normalized(sql: str) -> str:
+    """A statement over ``bills`` / ``ledger`` made to run over the raw export tables."""
+    body = _strip_comments(sql).strip()
     ctes = []
     for rel, fname in _BASES.items():
         if re.search(rf"\b{rel}\b", body):
