@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+from tallyspark.plans.dashboards import BILL_REPORTS, LEDGER_REPORTS
+
 _BASES = {
     "bills": "bills_normalized.sql",
     "ledger": "ledger_normalized.sql",
@@ -20,13 +22,31 @@ def _read(name: str) -> str:
     return resources.files("tallyspark.plans").joinpath(name).read_text()
 
 
+# Batch runs whose result is the row count of each report they write.
+REPORT_COUNTS = {
+    "bills_dashboard_batch": tuple(name for name, _ in BILL_REPORTS),
+    "ledger_dashboard_batch": tuple(name for name, _ in LEDGER_REPORTS),
+}
+
+
 def statement_names() -> list[str]:
     base_files = set(_BASES.values())
-    return sorted(
+    files = [
         p.name[:-4]
         for p in resources.files("tallyspark.plans").iterdir()
         if p.name.endswith(".sql") and p.name not in base_files
-    )
+    ]
+    return sorted([*files, *REPORT_COUNTS])
+
+
+def report_counts_sql(reports) -> str:
+    """Row count of each named report, one row per report."""
+    parts = [
+        f"SELECT '{name}' AS report, CAST(COUNT(*) AS BIGINT) AS rows FROM (\n"
+        f"{_strip_comments(_read(f'{name}.sql')).strip()}\n)"
+        for name in reports
+    ]
+    return with_normalized("\nUNION ALL\n".join(parts))
 
 
 def _strip_comments(sql: str) -> str:
@@ -35,6 +55,8 @@ def _strip_comments(sql: str) -> str:
 
 def sql_statement(name: str) -> str:
     """The report's SQL with the normalized relations it uses defined inline."""
+    if name in REPORT_COUNTS:
+        return report_counts_sql(REPORT_COUNTS[name])
     return with_normalized(_read(f"{name}.sql"))
 
 
