@@ -245,3 +245,7 @@ def ledger_dashboard_batch(spark: SparkSession, root: str, out_dir: str | None =
     return D.ledger_dashboard_batch(
         spark, ledger_raw(spark, root), out_dir or work_dir(spark, "ledger-dashboard")
     )
+
+
+def student_statement_of_account(spark: SparkSession, root: str) -> DataFrame:
+    return X.student_statement_of_account(bills(spark, root), ledger(spark, root))

@@ -101,3 +101,45 @@ def payment_allocation_fifo(bills: DataFrame, ledger: DataFrame) -> DataFrame:
         "src_file",
         "src_row",
     )
+
+
+def student_statement_of_account(bills: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each student's tuition account: bills charged and credits received, with a running balance.
+
+    Charges are the student's tuition bills in their current state (newest
+    workbook wins, repeats collapsed), dated by bill date; payments are the
+    tuition credits of the ledger holder with the same trimmed, upper-cased
+    name, dated by movement date and entered as negative amounts.  Entries
+    are ordered by date (undated last), bills before payments on the same
+    day, then source position; ``balance`` is what is still owed after each
+    entry.  The running balance is computed slice by slice, so a common
+    name with very many entries is not handled by one task.
+    """
+    charges = current_bills(bills).filter(
+        (F.col("category") == TUITION) & F.col("student_name").isNotNull()
+    ).select(
+        name_key(F.col("student_name")).alias("name_key"),
+        F.col("bill_date").alias("entry_date"),
+        F.lit("bill").alias("kind"),
+        F.col("bill_name").alias("text"),
+        F.coalesce(F.col("total"), F.lit(0)).cast(TOTAL_TYPE).alias("amount"),
+        "src_file",
+        "src_row",
+    )
+    payments = ledger.filter(
+        (F.col("category") == TUITION) & F.col("holder_name").isNotNull()
+    ).select(
+        name_key(F.col("holder_name")).alias("name_key"),
+        F.col("txn_date").alias("entry_date"),
+        F.lit("payment").alias("kind"),
+        F.col("description").alias("text"),
+        (-F.coalesce(F.col("credit"), F.lit(0))).cast(TOTAL_TYPE).alias("amount"),
+        "src_file",
+        "src_row",
+    )
+    entries = charges.unionByName(payments)
+    order = [*nulls_last("entry_date"), F.col("kind"), F.col("src_file"), F.col("src_row")]
+    numbered = number_rows(entries, ["name_key"], order, name="seq", running={"balance": "amount"})
+    return numbered.select(
+        "name_key", "seq", "entry_date", "kind", "text", "amount", "balance", "src_file", "src_row"
+    )
