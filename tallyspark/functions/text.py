@@ -82,16 +82,6 @@ HEAD_BEFORE_LAST_COMMA = r"(?m)^(.+),"
 LINE_AFTER_COMMA = r",\s\n(.+)"
 
 
-def head_before_last_comma(c: Column) -> Column:
-    """In the first line holding a comma, the text up to its last comma."""
-    return extract(c, HEAD_BEFORE_LAST_COMMA)
-
-
-def line_after_comma(c: Column) -> Column:
-    """The line after a comma, one whitespace character and a line feed."""
-    return extract(c, LINE_AFTER_COMMA)
-
-
 def strict_time(c: Column, fmt: str) -> Column:
     """Timestamp of a ``d-M-yyyy H:m`` text, null when malformed."""
     return F.try_to_timestamp(c, F.lit(fmt))
