@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import html_text, mixing, packing, quality, tokens, toxicity, url_rules
+from tallyspark.llm import (
+    embeddings,
+    html_text,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_text,
+    tokens,
+    toxicity,
+    url_rules,
+)
 from tallyspark.llm.frames import stored, table
 
 SITE_RULES = (
@@ -68,3 +79,18 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the long-document limit."""
     counted = tokens.count_tokens(table(spark, root, "documents"), tokens.default_tokenizer("word_bpe_49k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > LONG_DOCUMENT)
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of every embedding among those of its label."""
+    return embeddings.linked_vectors(table(spark, root, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document, its size, and the one document of it to keep."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents")).drop("row")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses when passages of earlier documents are taken out."""
+    return repeated_text.without_repeats(table(spark, root, "documents"))
