@@ -1,31 +1 @@
-"""Column expressions: text extraction, parsing, lookups and formatting."""
-
-from tallyspark.functions.text import (
-    alternatives,
-    extract,
-    lookup,
-    parse_amount,
-    sum0,
-)
-from tallyspark.functions.format import (
-    format_amount,
-    format_date,
-    format_long_date,
-    format_rupiah,
-    capitalize,
-    share_label,
-)
-
-__all__ = [
-    "alternatives",
-    "extract",
-    "lookup",
-    "parse_amount",
-    "sum0",
-    "format_amount",
-    "format_date",
-    "format_long_date",
-    "format_rupiah",
-    "capitalize",
-    "share_label",
-]
+"""Column expressions: extraction, parsing, lookups and formatting."""

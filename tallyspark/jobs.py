@@ -22,15 +22,21 @@ from tallyspark.plans import quality as Q
 from tallyspark.sources import export as E
 from tallyspark.sources import workbooks as W
 from tallyspark.session import work_dir
-from tallyspark.sources.tables import BILL_EXPORT, EXPORT_WORKBOOKS, LEDGER_EXPORT, read_table
+from tallyspark.sources.tables import BILL_EXPORT, EXPORT_WORKBOOKS, LEDGER_EXPORT, read_table, written
 
 
 def bills(spark: SparkSession, root: str) -> DataFrame:
     return B.normalize_bills(read_table(spark, root, BILL_EXPORT))
 
 
-def normalize_bills(spark: SparkSession, root: str) -> DataFrame:
-    return bills(spark, root)
+def written_report(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write a result as table ``name`` of a folder, by default a new one, and return the table."""
+    return written(df, f"{(out_dir or work_dir(df.sparkSession, 'tables')).rstrip('/')}/{name}")
+
+
+def normalize_bills(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the normalized bills as a table and return it."""
+    return written_report(bills(spark, root), "bills", out_dir)
 
 
 def bill_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -104,9 +110,7 @@ collection_rate_by_unit = _bill_report(BA.collection_rate_by_unit)
 arrears_aging = _bill_report(BA.arrears_aging)
 payment_delay_by_unit = _bill_report(BA.payment_delay_by_unit)
 top_debtors_per_unit = _bill_report(BA.top_debtors_per_unit)
-bill_status_mismatch = _bill_report(BA.bill_status_mismatch)
 class_arrears = _bill_report(BA.class_arrears)
-current_bills = _bill_report(BA.current_bills)
 approx_arrears_quantiles = _bill_report(BA.approx_arrears_quantiles)
 student_identity_clusters = _bill_report(I.student_identity_clusters)
 arrears_risk_model = _bill_report(M.arrears_risk_model)
@@ -114,6 +118,16 @@ collections_by_payment_month = _bill_report(BA.collections_by_payment_month)
 consecutive_unpaid_months = _bill_report(BA.consecutive_unpaid_months)
 
 
+def bill_status_mismatch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Set bills aside whose flags contradict their amounts: writes and returns the quarantine table."""
+    return written_report(BA.bill_status_mismatch(bills(spark, root)), "quarantined_bills", out_dir)
+
+
+def current_bills(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current state of every bill, one row per bill, as a table and return it."""
+    return written_report(BA.current_bills(bills(spark, root)), "current_bills", out_dir)
+
+
 def bill_parse_failures(spark: SparkSession, root: str) -> DataFrame:
     return Q.bill_parse_failures(bill_raw(spark, root))
 
@@ -126,8 +140,11 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
     return L.normalize_ledger(ledger_raw(spark, root))
 
 
-def normalize_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return ledger(spark, root)
+def normalize_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the normalized ledger and the list of rejected workbooks as tables; return the ledger."""
+    out_dir = out_dir or work_dir(spark, "tables")
+    written_report(L.ledger_rejected_files(ledger_raw(spark, root)), "rejected_workbooks", out_dir)
+    return written_report(ledger(spark, root), "ledger", out_dir)
 
 
 def ledger_rejected_files(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +178,6 @@ monthly_account_revenue = _ledger_report(L.monthly_account_revenue)
 holder_running_balance = _ledger_report(L.holder_running_balance)
 minimart_daily_sales = _ledger_report(L.minimart_daily_sales)
 overflow_transfers = _ledger_report(L.overflow_transfers)
-unique_movements = _ledger_report(L.unique_movements)
 unusual_movements = _ledger_report(L.unusual_movements)
 student_wallet_summary = _ledger_report(L.student_wallet_summary)
 monthly_unit_revenue_share = _ledger_report(L.monthly_unit_revenue_share)
@@ -170,6 +186,11 @@ heavy_hitter_parties = _ledger_report(LS.heavy_hitter_parties)
 monthly_revenue_forecast = _ledger_report(M.monthly_revenue_forecast)
 
 
+def unique_movements(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every movement once, however often it was exported, as a table and return it."""
+    return written_report(L.unique_movements(ledger(spark, root)), "movements", out_dir)
+
+
 def export_repeat_summary(spark: SparkSession, root: str) -> DataFrame:
     return Q.export_repeat_summary(bill_raw(spark, root), ledger_raw(spark, root))
 
@@ -186,12 +207,14 @@ def uploads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, EXPORT_WORKBOOKS)
 
 
-def ingest_bill_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    return W.ingest_bill_workbooks(uploads(spark, root))
+def ingest_bill_workbooks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows of all readable bill workbooks as a table and return it."""
+    return written_report(W.ingest_bill_workbooks(uploads(spark, root)), "bill_rows", out_dir)
 
 
-def ingest_ledger_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    return W.ingest_ledger_workbooks(uploads(spark, root))
+def ingest_ledger_workbooks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows of all readable ledger workbooks as a table and return it."""
+    return written_report(W.ingest_ledger_workbooks(uploads(spark, root)), "ledger_rows", out_dir)
 
 
 def workbook_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -1,51 +1,18 @@
-"""Excluding rows by a small key list, with the list's size checked first."""
+"""Excluding rows by a key list."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest key list shipped to every executor.  File names are short, so
-# this stays well under 50 MB, the same order as a broadcast join's side.
-MAX_BROADCAST_ROWS = 200_000
+from tallyspark.session import work_dir
+from tallyspark.sources.tables import written
 
-# Key lists up to this size are written into the filter itself, where the
-# Parquet reader can use them.
-MAX_INLINE_KEYS = 1_000
 
-
-def bounded_keys(side: DataFrame, column: str, max_rows: int = MAX_BROADCAST_ROWS) -> list | None:
-    """The distinct values of ``column`` in ``side``, or None when there are more than ``max_rows``.
-
-    At most ``max_rows + 1`` values ever reach the driver.
-    """
-    rows = side.select(column).distinct().limit(max_rows + 1).collect()
-    return None if len(rows) > max_rows else [r[0] for r in rows]
-
-
-def exclude_keys(
-    big: DataFrame,
-    side: DataFrame,
-    column: str,
-    max_inline: int = MAX_INLINE_KEYS,
-    max_broadcast: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def exclude_keys(big: DataFrame, side: DataFrame, column: str) -> DataFrame:
     """Rows of ``big`` whose ``column`` value does not occur in ``side``.
 
-    The key list is measured before it is used: none means no join at all,
-    a short list becomes an ``IN`` filter, a longer one within the bound is
-    broadcast, and beyond the bound the anti join stays a shuffle join.  A
-    null key is never excluded.
+    The key list is written as a table of its own, so Spark knows its real
+    size when it plans the join.  A null key is never excluded.
     """
-    keys = bounded_keys(side, column, max_broadcast)
-    if keys is None:
-        return big.join(side.select(column).distinct(), column, "left_anti")
-    keys = [k for k in keys if k is not None]
-    if not keys:
-        return big
-    c = F.col(column)
-    if len(keys) <= max_inline:
-        return big.filter(c.isNull() | ~c.isin(keys))
-    field = side.schema[column]
-    small = big.sparkSession.createDataFrame([(k,) for k in keys], f"{column} {field.dataType.simpleString()}")
-    return big.join(F.broadcast(small), column, "left_anti")
+    keys = side.select(column).where(side[column].isNotNull()).distinct()
+    return big.join(written(keys, work_dir(big.sparkSession, "excluded")), column, "left_anti")

@@ -109,9 +109,12 @@ def number_rows(
     name: str = "row_no",
     running: dict[str, str] | None = None,
     group_first: dict[str, tuple[str, Sequence[str]]] | None = None,
+    number_type: str = "int",
 ) -> DataFrame:
     """Number rows from 1 within each group of ``by`` in ``order``.
 
+    ``df`` is written once, so it should hold no other columns than needed.
+
     ``running`` maps output names to measures whose running sum (this row
     included) is wanted as well.  ``group_first`` maps output names to
     ``(column, order columns)``: the column's value on the group's first row
@@ -178,7 +181,7 @@ def number_rows(
         ],
     )
     joined = local.join(offsets, [*by, "_slice"], "inner")
-    out = joined.withColumn(name, (F.col("_off_n") + F.col("_local_no")).cast("int"))
+    out = joined.withColumn(name, (F.col("_off_n") + F.col("_local_no")).cast(number_type))
     for o in running:
         out = out.withColumn(o, (F.col(f"_off_{o}") + F.col(f"_local_{o}")).cast(TOTAL_TYPE))
     helper = ["_slice", "_tie", "_local_no", "_off_n"] + [

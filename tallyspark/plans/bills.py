@@ -36,6 +36,7 @@ from tallyspark.operators.relational import (
     filter_in,
     grouped_sums,
     nulls_last,
+    SOURCE_ORDER,
     number_rows,
     order_key,
 )
@@ -280,7 +281,8 @@ def student_arrears_lines(
 ) -> DataFrame:
     """The unpaid bills behind each student's arrears, numbered as the summary orders them."""
     sel = _select_student(_unpaid(filter_in(bills, "unit", units)), student_id)
-    numbered = number_rows(sel, ["student_id"], _arrears_order())
+    columns = ("student_id", "student_name", "month_order", "bill_name", "total", "paid", "outstanding")
+    numbered = number_rows(sel.select(*columns, *SOURCE_ORDER), ["student_id"], _arrears_order())
     return numbered.select("student_id", "row_no", "bill_name", "total", "paid", "outstanding")
 
 
@@ -303,7 +305,10 @@ def student_recap(bills: DataFrame, student_id: str | None = None) -> DataFrame:
     even when it is null.  It is carried by the per-slice table the
     numbering joins anyway, so no extra join over the bills is needed.
     """
-    sel = _select_student(bills, student_id)
+    sel = _select_student(bills, student_id).select(
+        "student_id", "student_name", "category_code", "month_order", "bill_name", "total", "paid", "outstanding",
+        "payment_date", *SOURCE_ORDER,
+    )
     order = [*nulls_last("category_code"), *nulls_last("month_order"), *_source_order()]
     numbered = number_rows(
         sel, ["student_id"], order, group_first={"_name": ("student_name", ("src_file", "src_row"))}

@@ -326,10 +326,13 @@ def holder_running_balance(ledger: DataFrame) -> DataFrame:
         ),
     )
     order = [*nulls_last("txn_date"), F.col("src_file"), F.col("src_row")]
-    numbered = number_rows(rows, ["holder_name"], order, name="seq", running={"balance": "delta"})
+    rows = rows.select("holder_name", "txn_date", "src_file", "src_row", "delta")
+    numbered = number_rows(
+        rows, ["holder_name"], order, name="seq", running={"balance": "delta"}, number_type="bigint"
+    )
     return numbered.select(
         "holder_name",
-        F.col("seq").cast("bigint").alias("seq"),
+        "seq",
         "txn_date",
         "src_file",
         "src_row",

@@ -41,7 +41,7 @@ def heavy_hitter_parties(ledger: DataFrame, min_share: float = 0.01) -> DataFram
         F.count(F.lit(1)).alias("_n")
     )
     totals = counts.groupBy("role").agg(F.sum("_n").alias("_total"))
-    shares = counts.join(totals, "role").select(
+    shares = counts.join(F.broadcast(totals), "role").select(
         "role", "value", (F.col("_n") / F.col("_total")).cast("double").alias("share")
     )
     return shares.filter(F.col("share") >= min_share)

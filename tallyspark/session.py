@@ -1,13 +1,12 @@
 """Where jobs keep checkpoints and intermediate tables.
 
 The cluster names a shared folder in ``spark.checkpoint.dir``.  Jobs read it
-from the session; only when it is unset (a local run) is a fresh folder made
-for this process.
+from the session; where it is unset, they use a folder in the warehouse, which
+every executor reaches as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,7 +19,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        configured = tempfile.mkdtemp(prefix="tallyspark-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallyspark-work"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

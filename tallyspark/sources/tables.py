@@ -20,15 +20,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table; spread it over the cores when its files give fewer splits.
-
-    Normalization is regex-heavy per row, so a table stored in a few large
-    row groups would otherwise be parsed by a few tasks while the rest of
-    the cluster waits.  Tables with at least one split per core are read as
-    they are, without a shuffle.
-    """
-    df = spark.read.parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(root, name))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return the table."""
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,9 @@ import datetime as dt
 import io
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from xml.etree import ElementTree as ET
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -51,9 +53,30 @@ def _text_of(el) -> str:
     return "".join(parts)
 
 
+# Text of a string item or a value; white space between elements is no text.
+_TEXT = re.compile(rb"(<(?:\w+:)?(?:t|v)(?:\s[^>]*)?>)([^<]*\r[^<]*)")
+
+# What a damaged, encrypted or unusually packed file can raise while it is read.
+DECODING_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ET.ParseError,
+    ArithmeticError,
+    AttributeError,
+    EOFError,
+    LookupError,
+    NotImplementedError,
+    OSError,
+    RuntimeError,
+    TypeError,
+    ValueError,
+    struct.error,
+)
+
+
 def _keep_cr(data: bytes) -> bytes:
-    """Escape literal carriage returns so the XML parser keeps them in text."""
-    return data.replace(b"\r", b"&#13;")
+    """Escape literal carriage returns in text so the XML parser keeps them."""
+    return _TEXT.sub(lambda m: m[1] + m[2].replace(b"\r", b"&#13;"), data)
 
 
 def _parse(data: bytes):
@@ -175,7 +198,7 @@ def read_first_sheet(content: bytes, date_format: str) -> dict[int, list[str | N
         data = _keep_cr(z.read(sheet))
     except WorkbookError:
         raise
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, EOFError, OSError, ValueError) as e:
+    except DECODING_ERRORS as e:
         raise WorkbookError(UNREADABLE, f"{type(e).__name__}: {e}") from None
     rows: dict[int, list[str | None]] = {}
     try:
@@ -198,7 +221,7 @@ def read_first_sheet(content: bytes, date_format: str) -> dict[int, list[str | N
                 col += 1
             rows[r] = cells
             el.clear()
-    except (ET.ParseError, ValueError, IndexError) as e:
+    except DECODING_ERRORS as e:
         raise WorkbookError(UNREADABLE, f"{type(e).__name__}: {e}") from None
     return rows
 

@@ -54,8 +54,9 @@ class BatchFolder:
                 out.append((int(name.split("=", 1)[1]), done[-1]))
         return sorted(out)
 
-    def read_all(self, schema: StructType) -> DataFrame:
-        paths = [p for _, p in self.complete()]
+    def read_all(self, schema: StructType, before: int | None = None) -> DataFrame:
+        """One attempt of every batch, or of those before a batch."""
+        paths = [p for b, p in self.complete() if before is None or b < before]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

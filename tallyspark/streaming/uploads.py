@@ -64,8 +64,8 @@ class UploadTables:
     def ledger_rows(self) -> DataFrame:
         return self.ledger.read_all(LEDGER_RAW_SCHEMA)
 
-    def files(self) -> DataFrame:
-        return self.manifest.read_all(MANIFEST_SCHEMA)
+    def files(self, before: int | None = None) -> DataFrame:
+        return self.manifest.read_all(MANIFEST_SCHEMA, before)
 
 
 def incremental_workbook_load(
@@ -73,17 +73,24 @@ def incremental_workbook_load(
 ) -> DataFrame:
     """Load every upload that has arrived; returns one row per file with its status."""
     tables = UploadTables(spark, state)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = tables.files().select(F.col("src_file").alias("file_name"))
-        fresh = batch.dropDuplicates(["file_name"]).join(seen, "file_name", "left_anti")
-        decoded = W.decode_uploads(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tables.bills.write(W.rows_of(decoded, W.BILLS), batch_id)
-            tables.ledger.write(W.rows_of(decoded, W.LEDGER), batch_id)
-            tables.manifest.write(W.load_status(decoded), batch_id)
-        finally:
-            decoded.unpersist()
-
-    run_batches(file_stream(spark, landing, UPLOAD_SCHEMA, max_files_per_trigger), process, tables.checkpoint)
+    stream = file_stream(spark, landing, UPLOAD_SCHEMA, max_files_per_trigger)
+    run_batches(stream, lambda batch, batch_id: load_batch(tables, batch, batch_id), tables.checkpoint)
     return tables.files().select("src_file", "kind", "status", "rows")
+
+
+def load_batch(tables: UploadTables, batch: DataFrame, batch_id: int) -> None:
+    """Decode and store one batch of uploads.
+
+    Only files of earlier batches count as loaded, never those of an earlier
+    attempt at this batch.  So every attempt stores the same rows, and it
+    does not matter which one is read.
+    """
+    seen = tables.files(before=batch_id).select(F.col("src_file").alias("file_name"))
+    fresh = batch.dropDuplicates(["file_name"]).join(seen, "file_name", "left_anti")
+    decoded = W.decode_uploads(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables.bills.write(W.rows_of(decoded, W.BILLS), batch_id)
+        tables.ledger.write(W.rows_of(decoded, W.LEDGER), batch_id)
+        tables.manifest.write(W.load_status(decoded), batch_id)
+    finally:
+        decoded.unpersist()

@@ -55,3 +55,13 @@ def test_a_failed_report_leaves_no_folder(spark, scratch):
     except Exception:
         pass
     assert os.listdir(scratch) == []
+
+
+def test_normalized_tables_are_written_and_returned(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    got = jobs.normalize_ledger(spark, root, scratch)
+    assert spark.read.parquet(os.path.join(scratch, "ledger")).count() == got.count() == jobs.ledger(spark, root).count()
+    rejected = spark.read.parquet(os.path.join(scratch, "rejected_workbooks"))
+    assert rejected.count() == jobs.ledger_rejected_files(spark, root).count()
+    for job, name in ((jobs.normalize_bills, "bills"), (jobs.current_bills, "current_bills"), (jobs.bill_status_mismatch, "quarantined_bills")):
+        assert job(spark, root, scratch).count() == spark.read.parquet(os.path.join(scratch, name)).count()

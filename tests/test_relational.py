@@ -76,16 +76,13 @@ def test_share_of_a_zero_total_is_null(spark):
     assert [r["pct"] for r in share_of_total(df, "revenue").collect()] == [None, None]
 
 
-def test_exclude_keys_gives_the_same_rows_on_every_path(spark):
+def test_exclude_keys_keeps_null_keys(spark):
     from tallyspark.operators.joins import exclude_keys
 
-    big = spark.createDataFrame([(f"f{i % 50}", i) for i in range(500)] + [(None, -1)], "f string, v int")
-    side = spark.createDataFrame([(f"f{i}",) for i in range(0, 50, 3)], "f string")
-    want = sorted(r.v for r in big.collect() if r.f is None or int(r.f[1:]) % 3 != 0)
-    for inline, bcast in ((1000, 1000), (2, 1000), (2, 5)):
-        got = sorted(r.v for r in exclude_keys(big, side, "f", max_inline=inline, max_broadcast=bcast).collect())
-        assert got == want
-    assert exclude_keys(big, side.limit(0), "f").count() == 501
+    big = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("b", 4)], "f string, v int")
+    side = spark.createDataFrame([("b",), (None,), ("b",), ("z",)], "f string")
+    assert sorted(r.v for r in exclude_keys(big, side, "f").collect()) == [1, 3]
+    assert exclude_keys(big, side.limit(0), "f").count() == 4
 
 
 def test_number_rows_spreads_a_group_of_copies(spark):

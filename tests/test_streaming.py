@@ -129,3 +129,17 @@ def test_uploads_load_once_across_restarts(spark, scratch):
     assert got == {("a.xlsx", "loaded", 2), ("b.xlsx", "loaded", 1), ("c.xlsx", "rejected", 0)}
     tables = uploads.UploadTables(spark, state)
     assert tables.bill_rows().count() == 2 and tables.ledger_rows().count() == 1
+
+
+def test_a_replayed_upload_batch_counts_once(spark, scratch):
+    wb = workbook([[[h for h, _ in W.BILL_HEADERS], ["1", "Ani"], ["2", "Budi"]]])
+    batch = spark.createDataFrame(
+        [("a.xlsx", "bills", dt.datetime(2024, 7, 1), wb)],
+        "file_name string, kind string, received_at timestamp, content binary",
+    )
+    tables = uploads.UploadTables(spark, os.path.join(scratch, "state"))
+    for _ in range(3):
+        uploads.load_batch(tables, batch, 0)
+        assert tables.bill_rows().count() == 2 and tables.files().count() == 1
+    uploads.load_batch(tables, batch, 1)
+    assert tables.bill_rows().count() == 2 and tables.files().count() == 1

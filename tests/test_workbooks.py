@@ -1,7 +1,9 @@
 """Decoding uploaded workbooks: cell forms, header checks and rejects."""
 
 import datetime as dt
+import io
 import os
+import zipfile
 
 import pytest
 
@@ -107,3 +109,36 @@ def test_a_folder_of_workbooks_is_read_and_decoded(spark, scratch):
     ups = W.read_workbook_folder(spark, folder, W.BILLS)
     got = sorted((r.src_file, r.student_id) for r in W.ingest_bill_workbooks(ups).collect())
     assert got == [("tagihan_0.xlsx", "0"), ("tagihan_1.xlsx", "1"), ("tagihan_2.xlsx", "2")]
+
+
+def repacked(content: bytes, change) -> bytes:
+    """The workbook with every part passed through ``change(name, data)``."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, change(name, old.read(name)))
+    return out.getvalue()
+
+
+def test_line_ends_between_elements_are_no_text():
+    content = workbook([[["A"], ["4101,\r\nSPP"]]])
+    excel = repacked(content, lambda _, data: data.replace(b"?>", b"?>\r\n", 1).replace(b"&#13;", b"\r"))
+    assert xlsx.decode_workbook(excel, ("A",), "%Y-%m-%d") == [(2, ["4101,\r\nSPP"])]
+
+
+def test_damaged_files_are_rejected_and_others_load(spark):
+    # Made-up damage for the test: broken compressed data, an encrypted entry, an impossible date.
+    good = repacked(workbook([[BILL_HEADERS, ["1", "Ani" * 50]]]), lambda _, data: data)
+    start = good.index(b"sheet1.xml") + len(b"sheet1.xml")
+    corrupt = good[:start] + b"\xff" * 20 + good[start + 20 :]
+    encrypted = bytearray(good)
+    for i in range(len(good) - 4):
+        if good[i : i + 4] == b"PK\x01\x02":
+            encrypted[i + 8] |= 1
+        elif good[i : i + 4] == b"PK\x03\x04":
+            encrypted[i + 6] |= 1
+    date = workbook([[BILL_HEADERS, [("date", 1e12)]]])
+    files = [("good", "bills", good), ("corrupt", "bills", corrupt), ("encrypted", "bills", bytes(encrypted)), ("date", "bills", date)]
+    ups = uploads(spark, files)
+    assert sorted(r.src_file for r in W.workbook_rejects(ups).collect()) == ["corrupt", "date", "encrypted"]
+    assert [r.src_file for r in W.ingest_bill_workbooks(ups).collect()] == ["good"]
