@@ -73,23 +73,41 @@ def _best_fill(free: np.ndarray, space: int) -> list[int]:
 
 
 def packing_plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of lengths with repeat counts that use up ``histogram`` (counts by length, 0 to the sequence)."""
+    """Patterns of lengths with repeat counts that use up ``histogram`` (counts by length, 0 to the sequence).
+
+    The fitted repeats are rounded down.  Placing only half of them leaves
+    more lengths to choose from for the rest, so both plans are made and the
+    one with fewer sequences is taken.
+    """
     size = len(histogram) - 1
     left = histogram.astype(np.int64).copy()
     left[0] = 0
-    plan: list[tuple[tuple[int, ...], int]] = [((size,), int(left[size]))] if left[size] else []
+    full = [((size,), int(left[size]))] if left[size] else []
     left[size] = 0
     patterns = exact_patterns(size)
-    if len(patterns) and left.any():
-        repeats = np.diff(np.floor(np.cumsum(fit_repeats(patterns, left)) + 0.5), prepend=0.0).astype(np.int64)
-        for i in np.flatnonzero(repeats):
-            lengths = tuple(int(n) for n in patterns[i] if n)
-            n = min([int(repeats[i]), *(int(left[m]) // lengths.count(m) for m in lengths)])
-            if n > 0:
-                plan.append((lengths, n))
-                for m in lengths:
-                    left[m] -= n
-    for longest in range(size - 1, 0, -1):
+    if not left.any() or not len(patterns):
+        return full + _pack_rest(left)
+    fitted = fit_repeats(patterns, left)
+    plans = [_rounded_plan(patterns, (share * fitted).astype(np.int64), left.copy()) for share in (1.0, 0.5)]
+    return full + min(plans, key=lambda plan: sum(n for _, n in plan))
+
+
+def _rounded_plan(patterns: np.ndarray, repeats: np.ndarray, left: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    plan = []
+    for i in np.flatnonzero(repeats):
+        lengths = tuple(int(n) for n in patterns[i] if n)
+        n = min([int(repeats[i]), *(int(left[m]) // lengths.count(m) for m in lengths)])
+        if n > 0:
+            plan.append((lengths, n))
+            for m in lengths:
+                left[m] -= n
+    return plan + _pack_rest(left)
+
+
+def _pack_rest(left: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Best fit for what the patterns leave over, longest pieces first."""
+    plan, size = [], len(left) - 1
+    for longest in range(size, 0, -1):
         while left[longest] > 0:
             free = left.copy()
             free[longest] -= 1

@@ -139,6 +139,20 @@ def test_mix_meets_targets_and_repeats(spark):
     assert again == {r.key: r.taken for r in plan}
 
 
+def least_sequences(histogram) -> int:
+    """A lower bound for any packing: pieces over half a sequence never share one, and what pieces of at
+    least ``a`` tokens leave free is of no use to pieces of that length."""
+    size = len(histogram) - 1
+    lengths, bounds = np.arange(size + 1), [0]
+    for a in range(1, size // 2 + 1):
+        large, middle = lengths > size - a, (lengths > size // 2) & (lengths <= size - a)
+        small = (lengths >= a) & (lengths <= size // 2)
+        free = (histogram * (size - lengths))[middle].sum()
+        more = max(0, -((free - (histogram * lengths)[small].sum()) // size))
+        bounds.append(histogram[large].sum() + histogram[middle].sum() + more)
+    return max(bounds)
+
+
 def test_packing_plan_uses_every_length():
     histogram = np.random.default_rng(3).integers(0, 9, 65)
     plan = packing.packing_plan(histogram)
@@ -148,9 +162,7 @@ def test_packing_plan_uses_every_length():
         for m in lengths:
             used[m] += n
     assert used[1:].tolist() == histogram[1:].tolist()
-    # No packing needs fewer sequences than tokens fill, or than there are pieces over half a sequence.
-    least = max((histogram * np.arange(65)).sum() / 64, histogram[33:].sum())
-    assert sum(n for _, n in plan) <= 1.02 * least + 1
+    assert sum(n for _, n in plan) <= 1.02 * least_sequences(histogram) + 1
 
 
 def test_packed_pieces_hold_the_tokenizers_ids(docs, texts):
