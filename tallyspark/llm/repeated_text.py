@@ -27,6 +27,7 @@ from tallyspark.llm.near_duplicates import GOLDEN, mix
 WINDOW = 50
 GRAM = 16
 CHUNK = 1 << 20
+GROUP_BYTES = 6_000_000
 # The filter of repeated keys has so many bits at any corpus size; more bits pass over more single keys.
 FILTER_BITS = 28
 RANGES = 64
@@ -157,31 +158,44 @@ def window_classes(shards: list[list[bytes]]) -> list[list[np.ndarray]]:
     return out
 
 
+def _text_groups(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows of a batch in key order, in groups of about ``GROUP_BYTES`` of text."""
+    batch = batch.sort_values("k")[["k", "p", "t"]]
+    group = np.cumsum(batch["t"].map(len).to_numpy()) // GROUP_BYTES
+    for g in np.unique(group):
+        yield batch[group == g]
+
+
 def _segments(bits: bytes, buckets: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts around repeated keys by bucket; in bucket -1 the places that the batch itself settles."""
+    """Texts around repeated keys by bucket; in bucket -1 the places that a group of rows settles itself."""
     seen_bits = np.frombuffer(bits, np.uint8)
     for batch in batches:
-        held, settled = defaultdict(list), []
-        first_of: dict[bytes, int] = {}
-        for k, p, t in batch.sort_values("k")[["k", "p", "t"]].itertuples(index=False):
-            keys, starts, counts = key_runs(np.frombuffer(t, np.uint8))
-            slots = _slots(keys)
-            repeated = (seen_bits[slots >> np.uint32(3)] >> (7 - (slots & np.uint32(7))).astype(np.uint8)) & 1 > 0
-            spots = zip(keys[repeated].tolist(), starts[repeated].tolist(), (counts[repeated] + WINDOW - 1).tolist())
-            for key, start, length in spots:
-                text = t[start : start + length]
-                if first_of.setdefault(text, k) == k:
-                    held[(key >> 20) % buckets].append((k, p, start, length, key, text))
-                else:
-                    settled.append((k, p, start, length, 0, b""))
-        if settled:
-            held[-1] = settled
-        rows = []
-        for bucket, found in held.items():
-            *numbers, texts = zip(*found)
-            kinds = (np.int64, np.int64, np.int64, np.int64, np.uint64)
-            rows.append((bucket, *[np.array(n, kind).tobytes() for n, kind in zip(numbers, kinds)], b"".join(texts)))
-        yield pd.DataFrame(rows, columns=["bucket", "k", "p", "start", "length", "key", "text"])
+        for rows in _text_groups(batch):
+            yield _group_segments(seen_bits, buckets, rows)
+
+
+def _group_segments(seen_bits: np.ndarray, buckets: int, rows: pd.DataFrame) -> pd.DataFrame:
+    held, settled = defaultdict(list), []
+    first_of: dict[bytes, int] = {}
+    for k, p, t in rows.itertuples(index=False):
+        keys, starts, counts = key_runs(np.frombuffer(t, np.uint8))
+        slots = _slots(keys)
+        repeated = (seen_bits[slots >> np.uint32(3)] >> (7 - (slots & np.uint32(7))).astype(np.uint8)) & 1 > 0
+        spots = zip(keys[repeated].tolist(), starts[repeated].tolist(), (counts[repeated] + WINDOW - 1).tolist())
+        for key, start, length in spots:
+            text = t[start : start + length]
+            if first_of.setdefault(text, k) == k:
+                held[(key >> 20) % buckets].append((k, p, start, length, key, text))
+            else:
+                settled.append((k, p, start, length, 0, b""))
+    if settled:
+        held[-1] = settled
+    out = []
+    for bucket, found in held.items():
+        *numbers, texts = zip(*found)
+        kinds = (np.int64, np.int64, np.int64, np.int64, np.uint64)
+        out.append((bucket, *[np.array(n, kind).tobytes() for n, kind in zip(numbers, kinds)], b"".join(texts)))
+    return pd.DataFrame(out, columns=["bucket", "k", "p", "start", "length", "key", "text"])
 
 
 SEGMENTS = "bucket int, k binary, p binary, start binary, length binary, key binary, text binary"
