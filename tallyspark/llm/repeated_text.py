@@ -167,7 +167,7 @@ def _text_groups(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 
 def _segments(bits: bytes, buckets: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts around repeated keys by bucket; in bucket -1 the places that a group of rows settles itself."""
+    """Texts around repeated keys by bucket; in buckets below 0 the ranges that a group of rows settles itself."""
     seen_bits = np.frombuffer(bits, np.uint8)
     for batch in batches:
         for rows in _text_groups(batch):
@@ -187,9 +187,11 @@ def _group_segments(seen_bits: np.ndarray, buckets: int, rows: pd.DataFrame) ->
             if first_of.setdefault(text, k) == k:
                 held[(key >> 20) % buckets].append((k, p, start, length, key, text))
             else:
-                settled.append((k, p, start, length, 0, b""))
+                settled.append((k, p, start, start + length))
     if settled:
-        held[-1] = settled
+        ranges = _joined(*np.array(settled, np.int64).T)
+        ranges["length"] = ranges.pop("stop") - ranges["start"]
+        held[-1 - settled[0][0] % buckets] = [(*r, 0, b"") for r in ranges.itertuples(index=False)]
     out = []
     for bucket, found in held.items():
         *numbers, texts = zip(*found)
@@ -214,16 +216,11 @@ def _joined(k: np.ndarray, p: np.ndarray, start: np.ndarray, stop: np.ndarray) -
     return out
 
 
-def _settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for row in batch.itertuples():
-            k, p, start, length = (np.frombuffer(x, np.int64) for x in (row.k, row.p, row.start, row.length))
-            yield _joined(k, p, start, start + length)
-
-
 def _repeated_ranges(bucket: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges of a bucket's documents that a smaller document holds too."""
     k, p, start, length = (np.frombuffer(b"".join(bucket[c]), np.int64) for c in ("k", "p", "start", "length"))
+    if bucket["bucket"].iloc[0] < 0:
+        return pd.DataFrame({"k": k, "p": p, "start": start, "stop": start + length})
     key = np.frombuffer(b"".join(bucket["key"]), np.uint64)
     # Equal texts are indexed once, in the shard that holds them first.
     text_of: dict[bytes, int] = {}
@@ -278,11 +275,9 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = rows.filter(F.length("t") >= WINDOW)
     bits = spark.sparkContext.broadcast(repeated_keys(rows))
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    segments = stored(rows.mapInPandas(lambda b: _segments(bits.value, buckets, b), SEGMENTS), "segments")
-    ranges = "k long, p long, start long, stop long"
-    merged = segments.filter("bucket >= 0").groupBy("bucket").applyInPandas(_repeated_ranges, ranges)
-    settled = segments.filter("bucket < 0").mapInPandas(_settled, ranges)
-    grouped = merged.union(settled).groupBy("k", "p")
+    segments = rows.mapInPandas(lambda b: _segments(bits.value, buckets, b), SEGMENTS)
+    found = segments.groupBy("bucket").applyInPandas(_repeated_ranges, "k long, p long, start long, stop long")
+    grouped = found.groupBy("k", "p")
     return stored(grouped.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges")), "ranges")
 
 
