@@ -25,6 +25,7 @@ SIMILARITY = 0.8
 # With these, two texts at the similarity limit share a band with probability 0.9998.
 BANDS, ROWS = 28, 6
 TILE = 256
+PIVOTS = 16
 GOLDEN, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -121,39 +122,71 @@ def similar_pairs(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return common >= SIMILARITY * (sizes[0][:, None] + sizes[1][None, :] - common) - 1e-6
 
 
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """As few (row, column) entries of a link matrix as keep everything linked together."""
+    edges, rows, columns = [], np.ones(len(linked), bool), np.ones(linked.shape[1], bool)
+    for first in range(len(linked)):
+        queue = [first] if rows[first] else []
+        rows[first] = False
+        while queue:
+            i = queue.pop()
+            for j in np.flatnonzero(linked[i] & columns):
+                columns[j] = False
+                more = np.flatnonzero(linked[:, j] & rows)
+                rows[more] = False
+                queue.extend(more)
+                edges.extend([(i, j), *((m, j) for m in more)])
+    return edges
+
+
 def _links(tile: pd.DataFrame) -> pd.DataFrame:
     """Links between two tiles of candidates, as few as keep linked texts together."""
     e = [np.frombuffer(x, np.uint64) for x in tile["elements"]]
     ids, side = tile["id"].to_numpy(), tile["side"].to_numpy()
     left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+    if not len(left) or not len(right):
+        return pd.DataFrame(columns=["a", "b"], dtype="int64")
     linked = similar_pairs([e[i] for i in left], [e[i] for i in right])
-    parent = np.arange(len(ids))
+    edges = [(ids[left[i]], ids[right[j]]) for i, j in spanning_links(linked)]
+    return pd.DataFrame([(a, b) for a, b in edges if a != b], columns=["a", "b"], dtype="int64")
 
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
 
-    edges = []
-    for i, j in zip(*np.nonzero(linked)):
-        a, b = root(left[i]), root(right[j])
-        if a != b:
-            parent[a] = b
-            edges.append((ids[left[i]], ids[right[j]]))
-    return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
+def pivot_links(elements: DataFrame) -> DataFrame:
+    """Links of all texts in parts of several tiles to about ``PIVOTS`` texts of their part."""
+    sizes = elements.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > TILE)
+    dealt = elements.join(sizes, "part").withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int"))
+    members = dealt.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int")).withColumn("side", F.lit(1))
+    pivots = dealt.filter(F.pmod(F.xxhash64("id", F.lit(1)), "n") < PIVOTS)
+    pivots = pivots.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).withColumn("side", F.lit(0))
+    return members.unionByName(pivots).drop("n", "tiles").groupBy("part", "tile").applyInPandas(_links, "a long, b long")
 
 
 def checked_links(texts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` among texts of ``id``, ``part`` and ``t`` that lie in the same part.
+    """Links that connect the similar texts among those of ``id``, ``part`` and ``t`` in the same part.
 
-    A large part is cut into tiles, and each pair of tiles is a task of its
-    own.  Within a tile, side 2 stands for both sides.
+    In a large part, all texts are first compared with a few pivots.  The
+    largest class found so is the part's core.  Pairs within the core need no
+    further check, as they are connected already.  All other pairs are
+    checked in tiles, each pair of tiles in a task of its own.  Within a
+    tile, side 2 stands for both sides.
     """
     elements = stored(texts.mapInPandas(_elements, "id long, part long, elements binary"), "elements")
-    sizes = elements.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    dealt = elements.join(sizes, "part").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
-    other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    near = stored(pivot_links(elements), "pivot_links")
+    classes = elements.select("id", "part").join(connected_components(near), "id")
+    counts = classes.groupBy("part", "component").agg(F.count(F.lit(1)).alias("n"))
+    cores = counts.groupBy("part").agg(F.max_by("component", F.struct("n", "component")).alias("component"))
+    core = stored(classes.join(cores, ["part", "component"]).select("id", F.lit(True).alias("core")), "core")
+    marked = elements.join(core, "id", "left").withColumn("core", F.coalesce("core", F.lit(False)))
+    rest, inner = F.count_if(~F.col("core")), F.count_if("core")
+    sizes = marked.groupBy("part").agg(
+        F.ceil(rest / TILE).cast("int").alias("rest"), F.ceil(inner / TILE).cast("int").alias("inner")
+    )
+    # Tiles of the core are numbered after those of the rest and meet only the latter.
+    tiles = F.when(F.col("core"), F.col("inner")).otherwise(F.col("rest"))
+    first = F.when(F.col("core"), F.col("rest")).otherwise(0)
+    met = F.when(F.col("core"), F.col("rest")).otherwise(F.col("rest") + F.col("inner"))
+    dealt = marked.join(sizes.filter("rest > 0"), "part").withColumn("tile", (first + F.pmod(F.xxhash64("id"), tiles)).cast("int"))
+    other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
     tile, own = F.col("tile"), F.col("other")
     placed = other.select(
         "id",
@@ -163,7 +196,7 @@ def checked_links(texts: DataFrame) -> DataFrame:
         F.greatest(tile, own).alias("high"),
         F.when(tile == own, 2).when(tile < own, 0).otherwise(1).alias("side"),
     )
-    return placed.groupBy("part", "low", "high").applyInPandas(_links, "a long, b long")
+    return near.union(placed.groupBy("part", "low", "high").applyInPandas(_links, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

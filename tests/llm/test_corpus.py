@@ -104,6 +104,27 @@ def test_near_duplicate_classes_equal_brute_force(docs, texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_near_copies_stay_together(spark):
+    random = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(700):
+        words = list(base)
+        for place in random.integers(0, 120, 1 + i % 3):
+            words[place] = f"x{random.integers(10**9)}"
+        rows.append((i, " ".join(words)))
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    elements = [near_duplicates.weighted_shingles(t) for _, t in rows]
+    linked = near_duplicates.similar_pairs(elements, elements)
+    smallest = np.arange(len(rows))
+    while True:
+        reached = np.where(linked, smallest, len(rows)).min(axis=1)
+        if (reached == smallest).all():
+            break
+        smallest = reached
+    assert got == dict(enumerate(smallest.tolist()))
+
+
 def test_toxicity_is_learned_from_labels(spark):
     # Invented insults mark the toxic texts.
     rows = [(i, prose(i, 60) + (" you stupid clown" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(240)]
