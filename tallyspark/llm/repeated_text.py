@@ -27,12 +27,11 @@ from tallyspark.llm.near_duplicates import GOLDEN, mix
 WINDOW = 50
 GRAM = 16
 CHUNK = 1 << 20
-GROUP_BYTES = 6_000_000
-# The filter of repeated keys has so many bits at any corpus size; more bits pass over more single keys.
-FILTER_BITS = 28
-RANGES = 64
-RANGE_BITS = FILTER_BITS - 6
+GROUP_BYTES = 4_000_000
+HALF = np.uint64(32)
 BUCKETS_PER_PARTITION = 4
+SEGMENT_COLUMNS = ["bucket", "k", "p", "start", "length", "key", "text"]
+SEGMENTS = "bucket int, k binary, p binary, start binary, length binary, key binary, text binary"
 
 
 def window_keys(data: np.ndarray) -> np.ndarray:
@@ -58,61 +57,61 @@ def key_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[starts], starts, np.diff(np.append(starts, len(keys)))
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return (keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.uint32)
-
-
-def _seen_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Slots that the keys of a batch fall on, by range; apart, those of more than one document."""
-    for batch in batches:
-        own = [np.unique(_slots(key_runs(np.frombuffer(t, np.uint8))[0])) for t in batch["t"]]
-        slots = np.sort(np.concatenate(own)) if own else np.zeros(0, np.uint32)
-        first = np.concatenate([[True], slots[1:] != slots[:-1]]) if len(slots) else np.zeros(0, bool)
-        once, again = slots[first], np.unique(slots[~first])
-        cuts = np.arange(RANGES + 1, dtype=np.uint64) << np.uint64(RANGE_BITS)
-        a, b = np.searchsorted(once, cuts), np.searchsorted(again, cuts)
-        yield pd.DataFrame(
-            {
-                "r": range(RANGES),
-                "once": [once[a[i] : a[i + 1]].tobytes() for i in range(RANGES)],
-                "again": [again[b[i] : b[i + 1]].tobytes() for i in range(RANGES)],
-            }
-        )
-
-
-def _repeated_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Bits of the slots that several documents fall on, for the ranges of this task."""
-    seen = defaultdict(lambda: np.zeros((2, 1 << RANGE_BITS), bool))
-    for batch in batches:
-        for r, once, again in zip(batch["r"], batch["once"], batch["again"]):
-            low = np.uint32((1 << RANGE_BITS) - 1)
-            slots, bits = np.frombuffer(once, np.uint32) & low, seen[r]
-            bits[1, slots] |= bits[0, slots]
-            bits[0, slots] = True
-            bits[1, np.frombuffer(again, np.uint32) & low] = True
-    yield pd.DataFrame({"r": list(seen), "bits": [np.packbits(b[1]).tobytes() for b in seen.values()]})
-
-
-def repeated_keys(rows: DataFrame) -> bytes:
-    """The filter: one bit per slot, ``2 ** FILTER_BITS`` bits whatever the corpus size."""
-    seen = rows.select("t").mapInPandas(_seen_slots, "r int, once binary, again binary")
-    found = seen.repartition(RANGES, "r").mapInPandas(_repeated_slots, "r int, bits binary").collect()
-    bits = {row["r"]: bytes(row["bits"]) for row in found}
-    return b"".join(bits.get(r, bytes((1 << RANGE_BITS) // 8)) for r in range(RANGES))
+def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each key and its low half as one number; equal keys share it, others hardly ever do."""
+    return (keys >> HALF) % np.uint64(buckets) << HALF | keys & np.uint64(0xFFFFFFFF)
+
+
+def _group_slots(buckets: int, rows: pd.DataFrame) -> pd.DataFrame:
+    """Slots of the keys in a group of texts, by bucket, with a bit for those of several texts."""
+    own = [np.unique(_slots(key_runs(np.frombuffer(t, np.uint8))[0], buckets)) for t in rows["t"]]
+    slots, texts = np.unique(np.concatenate(own), return_counts=True)
+    bucket, first = np.unique(slots >> HALF, return_index=True)
+    cuts = list(zip(first, [*first[1:], len(slots)]))
+    low = slots.astype(np.uint32)
+    return pd.DataFrame(
+        {
+            "g": rows["g"].iloc[0],
+            "bucket": bucket.astype(np.int32),
+            "slots": [low[a:b].tobytes() for a, b in cuts],
+            "several": [np.packbits(texts[a:b] > 1).tobytes() for a, b in cuts],
+        }
+    )
+
+
+def _repeated_slots(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each group of texts, those of its slots in one bucket that several texts of the corpus hold."""
+    ends = np.cumsum(rows["slots"].map(len).to_numpy() // 4)
+    low = np.frombuffer(b"".join(rows["slots"]), np.uint32)
+    bits = [np.unpackbits(np.frombuffer(b, np.uint8), count=len(s) // 4) for s, b in zip(rows["slots"], rows["several"])]
+    _, place = np.unique(low, return_inverse=True)
+    repeated = (np.bincount(place, weights=1 + np.concatenate(bits)) > 1)[place]
+    slots = low | np.uint64(rows["bucket"].iloc[0]) << HALF
+    found = [s[r].tobytes() for s, r in zip(np.split(slots, ends[:-1]), np.split(repeated, ends[:-1]))]
+    out = pd.DataFrame({"g": rows["g"].to_numpy(), "slots": found})
+    return out[out["slots"].map(len) > 0]
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Start positions of the text's rotations in the order of their first 64 symbols."""
-    rank, size = text.astype(np.int64), 1
-    order = np.argsort(rank, kind="stable")
+    """Start positions of the text's rotations in the order of their first 64 symbols.
+
+    The first sort compares as many symbols as fit one number, each further
+    one twice as many as before.
+    """
+    key, size, bits = text.astype(np.uint64), 1, 8 * text.itemsize
+    while size * bits < 64:
+        key = key << np.uint64(size * bits) | np.roll(key, -size)
+        size *= 2
+    order = np.argsort(key)
     while size < 64:
-        key = rank * (rank.max() + 1) + np.roll(rank, -size)
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
+        ordered, rank = key[order], np.empty_like(key)
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
-        size *= 2
-        if rank[order[-1]] == len(text) - 1:
+        top = rank[order[-1]] + np.uint64(1)
+        if top == len(text):
             break
+        key = rank * top + np.roll(rank, -size)
+        order = np.argsort(key)
+        size *= 2
     return order
 
 
@@ -125,7 +124,8 @@ def merge_transforms(transforms: list[np.ndarray], depth: int = WINDOW) -> list[
     as all symbols compared so far are equal.
     """
     symbols = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
+    numbers = np.arange(len(transforms)).astype(np.min_scalar_type(len(transforms)))
+    shard = np.repeat(numbers, [len(t) for t in transforms])
     block, blocks = np.zeros(len(symbols), np.int32), 0
     for _ in range(depth):
         before = np.empty_like(symbols)
@@ -144,7 +144,9 @@ def window_classes(shards: list[list[bytes]]) -> list[list[np.ndarray]]:
     """For each text of each shard, a class number per window: equal numbers, equal windows."""
     orders, transforms = [], []
     for texts in shards:
-        text = np.frombuffer(b"".join(t + b"\0" for t in texts), np.uint8).astype(np.uint16) + np.uint16(1)
+        text = np.frombuffer(b"".join(t + b"\0" for t in texts), np.uint8)
+        # Zero ends a text.  UTF-8 has no byte 255, so the others fit a byte; broken text may need more.
+        text = text + (np.uint8(1) if text.max() < 255 else np.uint16(1))
         text[np.cumsum([len(t) + 1 for t in texts]) - 1] = 0
         order = suffix_order(text)
         orders.append(order)
@@ -158,34 +160,22 @@ def window_classes(shards: list[list[bytes]]) -> list[list[np.ndarray]]:
     return out
 
 
-def _text_groups(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """The rows of a batch in key order, in groups of about ``GROUP_BYTES`` of text."""
-    batch = batch.sort_values("k")[["k", "p", "t"]]
-    group = np.cumsum(batch["t"].map(len).to_numpy()) // GROUP_BYTES
-    for g in np.unique(group):
-        yield batch[group == g]
-
-
-def _segments(bits: bytes, buckets: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts around repeated keys by bucket; in buckets below 0 the ranges that a group of rows settles itself."""
-    seen_bits = np.frombuffer(bits, np.uint8)
-    for batch in batches:
-        for rows in _text_groups(batch):
-            yield _group_segments(seen_bits, buckets, rows)
-
-
-def _group_segments(seen_bits: np.ndarray, buckets: int, rows: pd.DataFrame) -> pd.DataFrame:
+def _group_segments(buckets: int, rows: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
+    """Texts around repeated keys by bucket; in buckets below 0 the ranges that the group settles itself."""
+    known = np.sort(np.frombuffer(b"".join(repeated["slots"]), np.uint64))
+    if not len(known):
+        return pd.DataFrame(columns=SEGMENT_COLUMNS)
     held, settled = defaultdict(list), []
     first_of: dict[bytes, int] = {}
-    for k, p, t in rows.itertuples(index=False):
+    for k, p, t in rows.sort_values("k")[["k", "p", "t"]].itertuples(index=False):
         keys, starts, counts = key_runs(np.frombuffer(t, np.uint8))
-        slots = _slots(keys)
-        repeated = (seen_bits[slots >> np.uint32(3)] >> (7 - (slots & np.uint32(7))).astype(np.uint8)) & 1 > 0
-        spots = zip(keys[repeated].tolist(), starts[repeated].tolist(), (counts[repeated] + WINDOW - 1).tolist())
+        slots = _slots(keys, buckets)
+        hit = known[np.minimum(np.searchsorted(known, slots), len(known) - 1)] == slots
+        spots = zip(keys[hit].tolist(), starts[hit].tolist(), (counts[hit] + WINDOW - 1).tolist())
         for key, start, length in spots:
             text = t[start : start + length]
             if first_of.setdefault(text, k) == k:
-                held[(key >> 20) % buckets].append((k, p, start, length, key, text))
+                held[(key >> 32) % buckets].append((k, p, start, length, key, text))
             else:
                 settled.append((k, p, start, start + length))
     if settled:
@@ -197,10 +187,7 @@ def _group_segments(seen_bits: np.ndarray, buckets: int, rows: pd.DataFrame) ->
         *numbers, texts = zip(*found)
         kinds = (np.int64, np.int64, np.int64, np.int64, np.uint64)
         out.append((bucket, *[np.array(n, kind).tobytes() for n, kind in zip(numbers, kinds)], b"".join(texts)))
-    return pd.DataFrame(out, columns=["bucket", "k", "p", "start", "length", "key", "text"])
-
-
-SEGMENTS = "bucket int, k binary, p binary, start binary, length binary, key binary, text binary"
+    return pd.DataFrame(out, columns=SEGMENT_COLUMNS)
 
 
 def _joined(k: np.ndarray, p: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pd.DataFrame:
@@ -267,15 +254,28 @@ def _repeated_ranges(bucket: pd.DataFrame) -> pd.DataFrame:
 
 
 def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``k``, ``p`` (a hash of the text) and sorted ``ranges`` of bytes that a smaller document holds too."""
+    """``k``, ``p`` (a hash of the text) and sorted ``ranges`` of bytes that a smaller document holds too.
+
+    Texts are dealt into groups of about ``GROUP_BYTES``.  The keys of all
+    groups meet by bucket, and every group gets back those of its own that
+    are repeated anywhere, so no task and no broadcast holds the corpus's keys.
+    """
     spark = docs.sparkSession
     rows = docs.filter(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("k"), F.xxhash64(text).alias("p"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("t")
     )
     rows = rows.filter(F.length("t") >= WINDOW)
-    bits = spark.sparkContext.broadcast(repeated_keys(rows))
+    groups = 1 + (rows.agg(F.sum(F.length("t"))).first()[0] or 0) // GROUP_BYTES
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    segments = rows.mapInPandas(lambda b: _segments(bits.value, buckets, b), SEGMENTS)
+    # The row number deals copies of one row to different groups.
+    dealt = rows.withColumn("g", F.pmod(F.xxhash64("k", "p", F.monotonically_increasing_id()), F.lit(groups)))
+    slots = dealt.groupBy("g").applyInPandas(
+        lambda rows: _group_slots(buckets, rows), "g long, bucket int, slots binary, several binary"
+    )
+    repeated = slots.groupBy("bucket").applyInPandas(_repeated_slots, "g long, slots binary")
+    segments = dealt.groupBy("g").cogroup(repeated.groupBy("g")).applyInPandas(
+        lambda rows, repeated: _group_segments(buckets, rows, repeated), SEGMENTS
+    )
     found = segments.groupBy("bucket").applyInPandas(_repeated_ranges, "k long, p long, start long, stop long")
     grouped = found.groupBy("k", "p")
     return stored(grouped.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges")), "ranges")
