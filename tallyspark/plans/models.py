@@ -63,6 +63,13 @@ def risk_training_set(current: DataFrame, feature_year: str, label_year: str) ->
     return feats.join(labels, "student_id")
 
 
+def latest_year_bills(current: DataFrame) -> DataFrame:
+    """Each student's bills of the last academic year they were billed in; undated bills if there are no others."""
+    last = current.groupBy("student_id").agg(F.max("academic_year").alias("_last_year"))
+    joined = current.join(last, "student_id")
+    return joined.filter(F.col("academic_year").eqNullSafe(F.col("_last_year"))).drop("_last_year")
+
+
 def risk_pipeline() -> Pipeline:
     assemble = VectorAssembler(inputCols=list(STUDENT_FEATURES), outputCol="_raw_features")
     scale = StandardScaler(inputCol="_raw_features", outputCol="features", withMean=True)
@@ -76,8 +83,8 @@ def arrears_risk_model(bills: DataFrame) -> DataFrame:
     Bills are taken in their current state.  The model learns, across
     students, how one academic year's billing behaviour predicts having an
     unpaid bill in the next year; each open bill is then scored with its
-    student's features from the latest year.  ``risk`` is the predicted
-    probability.
+    student's features from the latest year that student was billed in.
+    ``risk`` is the predicted probability.
     """
     current = current_bills(bills)
     years = _years(current)
@@ -85,7 +92,7 @@ def arrears_risk_model(bills: DataFrame) -> DataFrame:
         raise ValueError("the risk model needs bills from at least two academic years")
     train = risk_training_set(current, years[-2], years[-1])
     model = risk_pipeline().fit(train)
-    latest = student_features(current.filter(F.col("academic_year") == years[-1]))
+    latest = student_features(latest_year_bills(current))
     scored = model.transform(latest).select(
         "student_id", vector_to_array("probability")[1].alias("risk")
     )

@@ -141,3 +141,10 @@ def test_forecast_extends_a_linear_series(spark):
     got = M.monthly_revenue_forecast(L.normalize_ledger(ledger_rows(spark, rows)), horizon=2)
     fc = {r.month: r.credit for r in got.filter("kind = 'forecast'").collect()}
     assert fc == {"2024-07": Decimal("1700.00"), "2024-08": Decimal("1800.00")}
+
+
+def test_risk_model_scores_every_open_bill(spark, data_dir):
+    bills = jobs.bills(spark, os.path.join(data_dir, "sf0.01"))
+    open_bills = BA.current_bills(bills).filter("unpaid_flag = 'Belum' AND student_id IS NOT NULL")
+    want = sorted(map(tuple, open_bills.select("src_file", "src_row").collect()))
+    assert sorted(map(tuple, M.arrears_risk_model(bills).select("src_file", "src_row").collect())) == want
