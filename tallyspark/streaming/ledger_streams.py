@@ -158,12 +158,15 @@ def windowed_daily_revenue(
     watermark has passed its end, and movements arriving for a closed day
     are dropped (Spark may still count a late movement that arrives before
     its day has been closed).  Rows with a malformed time have no event
-    time and are dropped one by one.  Returns the days written so far.
+    time and are dropped one by one.  Days begin at midnight in the
+    session's time zone.  Returns the days written so far.
     """
     base = state.rstrip("/")
     stream = file_stream(spark, landing, LEDGER_RAW_SCHEMA, max_files_per_trigger)
+    # Windows are cut at midnight UTC, so the local clock is read as if it were UTC.
+    zone = F.current_timezone()
     rows = stream.select(
-        parsed_time(rules).alias("event_time"), *ledger_expressions(rules)
+        F.from_utc_timestamp(parsed_time(rules), zone).alias("event_time"), *ledger_expressions(rules)
     ).select("event_time", "unit", "credit")
     daily = (
         rows.filter(F.col("event_time").isNotNull())
@@ -171,7 +174,7 @@ def windowed_daily_revenue(
         .groupBy(F.window("event_time", "1 day"), "unit")
         .agg(sum0("credit").alias("revenue"), F.count(F.lit(1)).alias("movements"))
         .select(
-            F.col("window.start").cast("date").alias("day"),
+            F.to_utc_timestamp("window.start", zone).cast("date").alias("day"),
             "unit",
             "revenue",
             "movements",

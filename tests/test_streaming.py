@@ -102,6 +102,20 @@ def test_late_rows_for_closed_days_are_dropped(spark, scratch):
     assert days == {(dt.date(2024, 7, 1), 1), (dt.date(2024, 7, 2), 1), (dt.date(2024, 7, 20), 1)}
 
 
+def test_days_begin_at_local_midnight(spark, scratch):
+    landing, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+    try:
+        _land_rows(spark, scratch, landing, 0, [move(1, txn_raw="06-07-2024 03:00"), move(2, txn_raw="06-07-2024 23:00")])
+        _land_rows(spark, scratch, landing, 1, [move(3, txn_raw="30-07-2024 08:00")])
+        got = ledger_streams.windowed_daily_revenue(spark, landing, state, lateness="3 days", max_files_per_trigger=1)
+        assert [(r.day, r.movements) for r in got.collect()] == [(dt.date(2024, 7, 6), 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_uploads_load_once_across_restarts(spark, scratch):
     bills_wb = workbook([[[h for h, _ in W.BILL_HEADERS], ["1", "Ani"], ["2", "Budi"]]])
     ledger_wb = workbook([[[h for h, _ in W.LEDGER_HEADERS], ["05-07-2024 08:15"]]])
