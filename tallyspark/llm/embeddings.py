@@ -2,9 +2,9 @@
 
 A first graph comes from cells that random hyperplanes cut: every vector is
 compared with its cell.  The graph is then refined, since neighbours of a
-neighbour are likely neighbours.  Links at the wanted similarity give
-components; where a neighbour list was too short for all links, it grows to
-the whole component, in which every pair is compared.  A fixed number of
+neighbour are likely neighbours.  Only the lists that the refinement follows
+are cut to the nearest; every link at the wanted similarity that a comparison
+sees counts for the components, in which every pair is compared.  A fixed number of
 vectors is audited against all rows, and more cells and refinement follow
 until the audit finds nearly every link.
 """
@@ -12,6 +12,7 @@ until the audit finds nearly every link.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ from tallyspark.llm.frames import stored
 
 SIMILARITY = 0.98
 NEIGHBOURS = 6
+# Stands for the similarity of two vectors that a chain of links connects.
+JOINED = 2.0
 CELL = 512
 TREES = 4
 TILE = 512
@@ -58,9 +61,32 @@ def _best(own: np.ndarray, other: np.ndarray, similarity: np.ndarray, n: int) ->
     return found[found["s"] > -2]
 
 
+def _smallest_reachable(near: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric link matrix reaches."""
+    first = np.arange(len(near))
+    while True:
+        reached = np.minimum(first, np.where(near, first, len(near)).min(axis=1))
+        reached = reached[reached]
+        if (reached == first).all():
+            return first
+        first = reached
+
+
 def _compare_cell(cell: pd.DataFrame) -> pd.DataFrame:
+    """The nearest of each vector; where those leave links out, also ``JOINED`` rows between what links connect."""
     v, ids = _matrix(cell["v"]), cell["id"].to_numpy()
-    return _best(ids, ids, v @ v.T, NEIGHBOURS)
+    similarity = v @ v.T
+    near = similarity >= SIMILARITY
+    best = _best(ids, ids, similarity, NEIGHBOURS)
+    if near.sum(axis=1).max() <= NEIGHBOURS:
+        return best
+    joined = pd.DataFrame({"a": ids, "b": ids[_smallest_reachable(near)], "s": JOINED})
+    return pd.concat([best, joined[joined["a"] != joined["b"]]])
+
+
+def _links(found: DataFrame) -> DataFrame:
+    """Pairs that belong to one component, from the rows of compared cells."""
+    return found.filter(F.col("s") >= SIMILARITY).select("a", "b")
 
 
 def _cell_links(vectors: DataFrame, seed: int) -> DataFrame:
@@ -92,7 +118,7 @@ def _planes(size: int, seed: int) -> np.ndarray:
 
 def _shortest_lists(links: DataFrame) -> DataFrame:
     """The best ``NEIGHBOURS`` of every vector, from links found in several ways."""
-    ranked = links.groupBy("a", "b").agg(F.max("s").alias("s")).groupBy("a")
+    ranked = links.filter(F.col("s") < JOINED).groupBy("a", "b").agg(F.max("s").alias("s")).groupBy("a")
     best = ranked.agg(F.slice(F.sort_array(F.collect_list(F.struct("s", "b")), asc=False), 1, NEIGHBOURS).alias("best"))
     return best.select("a", F.explode("best").alias("x")).select("a", "x.b", "x.s")
 
@@ -198,20 +224,21 @@ def linked_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddin
         ),
         "distinct_vectors",
     )
-    graph = None
+    graph = links = None
     for attempt in range(MAX_ROUNDS):
-        for tree in range(TREES):
-            found = _cell_links(vectors, attempt * TREES + tree)
-            graph = found if graph is None else graph.union(found)
-        graph = stored(_shortest_lists(graph), "graph")
-        refined = _descend(vectors, graph)
+        cells = [_cell_links(vectors, attempt * TREES + tree) for tree in range(TREES)]
+        found = stored(reduce(DataFrame.union, cells), "cell_links")
+        graph = stored(_shortest_lists(found if graph is None else graph.union(found)), "graph")
+        refined = stored(_descend(vectors, graph), "refined_links")
         graph = stored(_shortest_lists(graph.union(refined)), "graph")
-        links = graph.filter(F.col("s") >= SIMILARITY).select("a", "b")
+        seen = _links(found).union(_links(refined))
+        links = seen if links is None else links.union(seen)
         components = connected_components(links)
         audited, missed = _missed_links(vectors, components)
         total, lost = audited.agg(F.count(F.lit(1)), F.count_if("missed")).first()
         if lost:
-            components = connected_components(links.union(missed))
+            links = links.union(missed)
+            components = connected_components(links)
         if lost <= (1 - RECALL) * total:
             break
     counts = stored(_count_links(vectors, components), "link_counts")

@@ -83,6 +83,25 @@ def test_embedding_links_equal_brute_force(spark):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (len(links.get(i, ())), min(seen), min(seen) == i)
 
 
+def test_links_between_tight_groups_join_them(spark):
+    # Two groups of ten around each centre: within a group vectors are nearer than any of the other group.
+    r = np.random.default_rng(2)
+    centres, steps, noise = r.standard_normal((150, 1, 1, 32)), r.standard_normal((150, 2, 1, 32)), r.standard_normal((150, 2, 10, 32))
+    vectors = (centres + 0.1 * steps + 0.005 * noise).reshape(-1, 32)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    smallest = np.arange(len(near))
+    while True:
+        reached = np.where(near, smallest, len(near)).min(axis=1)
+        if (reached == smallest).all():
+            break
+        smallest = reached
+    order = r.permutation(len(near)).tolist()
+    rows = spark.createDataFrame([(i, vectors[i].tolist(), 0) for i in order], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.component_id, r.n_links) for r in embeddings.linked_vectors(rows).collect()}
+    assert got == {i: (smallest[i], near[i].sum() - 1) for i in range(len(near))}
+
+
 def shingles(text):
     w = (text or "").split()
     n = min(5, len(w))
