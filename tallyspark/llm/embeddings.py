@@ -4,15 +4,19 @@ A first graph comes from cells that random hyperplanes cut: every vector is
 compared with its cell.  The graph is then refined, since neighbours of a
 neighbour are likely neighbours.  Only the lists that the refinement follows
 are cut to the nearest; every link at the wanted similarity that a comparison
-sees counts for the components, in which every pair is compared.  A fixed number of
-vectors is audited against all rows, and more cells and refinement follow
-until the audit finds nearly every link.
+sees counts for the components, in which every pair is compared.
+
+Vectors are then audited against all rows until enough of them had links.
+If the components lack links of too many, more cells, refinement and an
+audit of other vectors follow.  Where links are rare the audit asks more
+vectors, in the end all of them, which finds every link.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,9 +33,10 @@ JOINED = 2.0
 CELL = 512
 TREES = 4
 TILE = 512
-AUDITED = 256
 RECALL = 0.995
-MAX_ROUNDS = 6
+# Vectors compared with all others at a time, and how many with links an audit must see: if it misses none of
+# them, the recall is reached with 95 % confidence.
+AUDITED, LINKED = 4096, 600
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -89,29 +94,41 @@ def _links(found: DataFrame) -> DataFrame:
     return found.filter(F.col("s") >= SIMILARITY).select("a", "b")
 
 
-def _cell_links(vectors: DataFrame, seed: int) -> DataFrame:
-    """Neighbours within cells of about ``CELL`` vectors of one label, cut by random hyperplanes."""
+def _cuts(largest: int) -> int:
+    """How many cuts of a label of ``largest`` vectors bring nearly every pair at the wanted similarity into one cell."""
+    depth = math.ceil(math.log2(max(1.0, largest / CELL)))
+    if not depth:
+        return 1
+    together = (1 - math.acos(SIMILARITY) / math.pi) ** depth
+    return max(TREES, math.ceil(math.log(1 - RECALL) / math.log1p(-together)))
+
+
+def _cell_links(vectors: DataFrame, seeds: range) -> DataFrame:
+    """Neighbours within cells of about ``CELL`` vectors of one label, cut by random hyperplanes once for each seed."""
     counts = vectors.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     sized = vectors.select("id", "label", "v").join(counts, "label").withColumn("bits", F.ceil(F.log2(F.greatest(F.lit(1.0), F.col("n") / CELL))).cast("int"))
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes = []
-            for v, bits in zip(batch["v"], batch["bits"]):
-                planes = _planes(len(v), seed)[:, :bits]
-                codes.append(int("1" + "".join("1" if x > 0 else "0" for x in v @ planes), 2))
-            yield batch.drop(columns=["bits", "n"]).assign(code=codes)
+            codes = [
+                [int("1" + "".join("1" if x > 0 else "0" for x in v @ _planes(len(v), seed)[:, :bits]), 2) for seed in seeds]
+                for v, bits in zip(batch["v"], batch["bits"])
+            ]
+            yield batch.drop(columns="bits").assign(codes=codes)
 
-    coded = sized.select("id", "label", "v", "n", "bits").mapInPandas(code, "id long, label string, v array<double>, code long")
+    coded = sized.select("id", "label", "v", "bits").mapInPandas(code, "id long, label string, v array<double>, codes array<long>")
     coded = stored(coded, "cells")
     # A cell that many like vectors crowd is cut further, by chance.
-    shares = coded.groupBy("label", "code").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL)).alias("shares"))
-    cells = coded.join(shares, ["label", "code"]).withColumn("share", F.pmod(F.xxhash64("id", F.lit(seed)), "shares"))
-    return cells.select("id", "v", "label", "code", "share").groupBy("label", "code", "share").applyInPandas(
+    cell = ["label", "cut", "code"]
+    shares = coded.select("label", F.posexplode("codes").alias("cut", "code")).groupBy(cell).agg(F.ceil(F.count(F.lit(1)) / (2 * CELL)).alias("shares"))
+    placed = coded.select("id", "v", "label", F.posexplode("codes").alias("cut", "code")).join(shares, cell)
+    cells = placed.withColumn("share", F.pmod(F.xxhash64("id", F.col("cut") + seeds.start), "shares"))
+    return cells.select("id", "v", *cell, "share").groupBy(*cell, "share").applyInPandas(
         lambda cell: _compare_cell(cell), "a long, b long, s double"
     )
 
 
+@cache
 def _planes(size: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, size]).standard_normal((size, 48))
 
@@ -152,27 +169,29 @@ def _descend(vectors: DataFrame, graph: DataFrame) -> DataFrame:
     return ordered.mapInPandas(compare, "a long, b long, s double")
 
 
-def _missed_links(vectors: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All links of the audited vectors, and those of them that lie between components."""
-    placed = vectors.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    asked = placed.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "v", "label", "component").toPandas()
+def _audited_links(placed: DataFrame, start: int) -> tuple[DataFrame, int | None]:
+    """Compare the next ``AUDITED`` vectors, by hash from ``start`` on, with all of their label.
+
+    Returns the ``asked`` vectors that have links, with the components ``a``
+    and ``b`` at both ends, and where to go on; none when all were asked.
+    """
+    order = F.xxhash64("id")
+    asked = placed.filter(order >= start).orderBy(order).limit(AUDITED).withColumn("place", order).toPandas()
+    groups = {key: (_matrix(g["v"]), g["id"].to_numpy(), g["component"].to_numpy()) for key, g in asked.groupby(["label", asked["v"].map(len)])}
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, rows in batch.groupby(batch["v"].map(len)):
-                queries = asked[asked["v"].map(len) == size]
-                if not len(queries):
+            for key, rows in batch.groupby(["label", batch["v"].map(len)]):
+                if key not in groups:
                     continue
-                near = _matrix(rows["v"]) @ _matrix(queries["v"]).T >= SIMILARITY
-                near &= rows["label"].to_numpy()[:, None] == queries["label"].to_numpy()[None, :]
+                v, ids, components = groups[key]
+                near = _matrix(rows["v"]) @ v.T >= SIMILARITY
+                near &= rows["id"].to_numpy()[:, None] != ids[None, :]
                 i, j = np.nonzero(near)
-                a, b = rows.iloc[i], queries.iloc[j]
-                found = pd.DataFrame({"a": a["id"].to_numpy(), "b": b["id"].to_numpy()})
-                found["missed"] = a["component"].to_numpy() != b["component"].to_numpy()
-                yield found[found["a"] != found["b"]]
+                yield pd.DataFrame({"asked": ids[j], "a": rows["component"].to_numpy()[i], "b": components[j]}).drop_duplicates()
 
-    links = stored(placed.select("id", "v", "label", "component").mapInPandas(search, "a long, b long, missed boolean"), "audit")
-    return links, links.filter("missed").select("a", "b")
+    links = stored(placed.mapInPandas(search, "asked long, a long, b long"), "audit")
+    return links, int(asked["place"].iloc[-1]) + 1 if len(asked) == AUDITED else None
 
 
 def _count_tile(tile: pd.DataFrame) -> pd.DataFrame:
@@ -224,22 +243,31 @@ def linked_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddin
         ),
         "distinct_vectors",
     )
+    largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    cuts, seed, start = _cuts(largest), 0, -(1 << 63)
     graph = links = None
-    for attempt in range(MAX_ROUNDS):
-        cells = [_cell_links(vectors, attempt * TREES + tree) for tree in range(TREES)]
-        found = stored(reduce(DataFrame.union, cells), "cell_links")
+    while True:
+        found = stored(_cell_links(vectors, range(seed, seed + cuts)), "cell_links")
+        seed += cuts
         graph = stored(_shortest_lists(found if graph is None else graph.union(found)), "graph")
         refined = stored(_descend(vectors, graph), "refined_links")
         graph = stored(_shortest_lists(graph.union(refined)), "graph")
         seen = _links(found).union(_links(refined))
         links = seen if links is None else links.union(seen)
         components = connected_components(links)
-        audited, missed = _missed_links(vectors, components)
-        total, lost = audited.agg(F.count(F.lit(1)), F.count_if("missed")).first()
+        placed = vectors.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        placed = stored(placed.select("id", "v", "label", "component"), "placed")
+        linked = lost = 0
+        while start is not None and linked < LINKED:
+            audited, start = _audited_links(placed, start)
+            between = F.col("a") != F.col("b")
+            some, missed = audited.agg(F.count_distinct("asked"), F.count_distinct(F.when(between, F.col("asked")))).first()
+            linked, lost = linked + some, lost + missed
+            if missed:
+                links = links.union(audited.filter(between).select("a", "b"))
         if lost:
-            links = links.union(missed)
             components = connected_components(links)
-        if lost <= (1 - RECALL) * total:
+        if start is None or lost <= (1 - RECALL) * linked:
             break
     counts = stored(_count_links(vectors, components), "link_counts")
     placed = vectors.join(components, "id", "left").join(counts, "id", "left").withColumn("component", F.coalesce("component", "id"))

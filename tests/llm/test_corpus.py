@@ -102,6 +102,26 @@ def test_links_between_tight_groups_join_them(spark):
     assert got == {i: (smallest[i], near[i].sum() - 1) for i in range(len(near))}
 
 
+def test_rare_links_are_found_in_small_cells(spark, monkeypatch):
+    # Cells of a few vectors part many of the 40 linked pairs, which lie among 3,000 vectors without links.
+    monkeypatch.setattr(embeddings, "CELL", 4)
+    r = np.random.default_rng(3)
+    vectors = r.standard_normal((3080, 32))
+    vectors[3040:] = vectors[3000:3040] + 0.18 * r.standard_normal((40, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    rows = spark.createDataFrame([(i, vectors[i].tolist(), 0) for i in range(len(vectors))], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.component_id for r in embeddings.linked_vectors(rows).collect()}
+    assert near.sum() > len(near) + 40
+    assert got == {i: np.flatnonzero(near[i])[0] for i in range(len(near))}
+
+
+def test_cuts_follow_the_size_of_a_label():
+    for size in (10_000, 1_000_000, 10_000_000):
+        depth = np.ceil(np.log2(size / embeddings.CELL))
+        assert (1 - (1 - np.arccos(0.98) / np.pi) ** depth) ** embeddings._cuts(size) <= 1 - embeddings.RECALL
+
+
 def shingles(text):
     w = (text or "").split()
     n = min(5, len(w))
