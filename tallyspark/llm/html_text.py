@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,6 +55,8 @@ NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I
 SPACES = re.compile(r"\s+")
 # A class must cover this share of a host's different articles, and so many of them.
 MIN_SHARE, MIN_ARTICLES = 0.5, 5
+# An element marked as article is the page's article from this share of its text on.
+MIN_ARTICLE = 0.1
 
 
 def _hinted(attributes: str) -> bool:
@@ -66,15 +69,19 @@ def page_runs(page: str | None) -> list[tuple[int, str, str, bool]]:
     """Text runs outside of menus and the like: block number, element path, raw text, inside an article.
 
     An article that starts inside an unclosed menu, header, footer or form
-    ends it.
+    ends it.  An element that only its class, id or role names as a menu or
+    the like is left out unless it holds the page's article or, on a page
+    without one, most of the text.
     """
     runs, block = [], 0
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
-    for m in TOKEN.finditer(page or ""):
+    # Of each open element: tag, left out, inside an article, numbers of the hinted elements and of the articles around.
+    stack: list[tuple[str, bool, bool, tuple[int, ...], tuple[int, ...]]] = [("", False, False, (), ())]
+    hints_of: dict[int, tuple[int, ...]] = {}
+    for number, m in enumerate(TOKEN.finditer(page or "")):
         text = m["text"]
         if text is not None:
             if not stack[-1][1]:
-                runs.append((block, "/".join(s[0] for s in stack[-4:]), text, stack[-1][2]))
+                runs.append((block, "/".join(s[0] for s in stack[-4:]), text, *stack[-1][2:]))
             continue
         if m["tag"] is None:
             continue
@@ -82,7 +89,7 @@ def page_runs(page: str | None) -> list[tuple[int, str, str, bool]]:
         if tag not in INLINE:
             block += 1
         elif tag in ("br", "img", "wbr") and not stack[-1][1]:
-            runs.append((block, "", " ", stack[-1][2]))
+            runs.append((block, "", " ", *stack[-1][2:]))
         if m["end"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
@@ -92,13 +99,38 @@ def page_runs(page: str | None) -> list[tuple[int, str, str, bool]]:
             continue
         if tag in ("p", "li", "td", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
             stack.pop()
-        dropped, main = stack[-1][1], stack[-1][2]
-        if tag in MAIN and dropped and not _hinted(m["attributes"]) and not any(s[0] == "aside" for s in stack):
+        _, dropped, main, hints, articles = stack[-1]
+        hinted = tag not in ("html", "body") and _hinted(m["attributes"])
+        if tag in MAIN and dropped and not hinted and not any(s[0] == "aside" for s in stack):
             dropped = any(s[1] and s[0] not in ASIDE for s in stack)
-        if tag in ASIDE or (tag not in ("html", "body") and _hinted(m["attributes"])):
+        if tag in ASIDE:
             dropped = True
-        stack.append((tag, dropped, main or (tag in MAIN and not dropped)))
-    return runs
+        elif hinted:
+            hints = (*hints, number)
+        if tag in MAIN and not dropped:
+            main, articles = True, (*articles, number)
+            hints_of[number] = hints
+        stack.append((tag, dropped, main, hints, articles))
+    passed = _passed_hints(runs, hints_of)
+    return [run[:4] for run in runs if passed.issuperset(run[4])]
+
+
+def _passed_hints(runs: list[tuple], hints_of: dict[int, tuple[int, ...]]) -> set[int]:
+    """The hinted elements that hold the page's article or, without one, most of its text."""
+    if not any(run[4] for run in runs):
+        return set()
+    sizes: Counter[int] = Counter()
+    total = 0
+    for _, _, text, _, hints, articles in runs:
+        size = len(text.strip())
+        total += size
+        for number in {*hints, *articles}:
+            sizes[number] += size
+    # Hints around an article speak against it, as those around comments do.
+    articles = [a for a in hints_of if sizes[a] >= MIN_ARTICLE * total]
+    if articles:
+        return set(hints_of[max(articles, key=lambda a: sizes[a] / 4 ** len(hints_of[a]))])
+    return {number for number, size in sizes.items() if 2 * size > total}
 
 
 def blocks_of(runs: list[tuple[int, str, str, bool]]) -> list[tuple[str, str, bool]]:

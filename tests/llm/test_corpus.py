@@ -63,6 +63,16 @@ def test_page_text_leaves_template_and_menus_out(spark):
     assert (got[8], got[9]) == ("", "a b")
 
 
+def test_names_of_wrappers_and_articles_do_not_drop_the_page():
+    story, comments = f"<p>{prose(1, 40)}</p>", f"<div class=comments><article class=comment>{prose(2, 60)}</article></div>"
+    pages = [
+        f"<div class='has-sidebar'><article>{story}</article><div class=sidebar>Other news</div>{comments}</div>",
+        f"<div>Today</div><article class='post share'>{story}</article>{comments}",
+        f"<div class='no-sidebar'>{story}<div class=widget>Other news</div></div>",
+    ]
+    assert [html_text.main_text(page, set()) for page in pages] == [prose(1, 40)] * 3
+
+
 def test_embedding_links_equal_brute_force(spark):
     r = np.random.default_rng(1)
     centres = r.standard_normal((30, 16))
