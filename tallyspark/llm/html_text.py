@@ -55,8 +55,9 @@ NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I
 SPACES = re.compile(r"\s+")
 # A class must cover this share of a host's different articles, and so many of them.
 MIN_SHARE, MIN_ARTICLES = 0.5, 5
-# An element marked as article is the page's article from this share of its text on.
-MIN_ARTICLE = 0.1
+# An element marked as article is the page's article from this share of its text on, and all of it if no more than
+# the second share lies outside.
+MIN_ARTICLE, MAX_REST = 0.1, 0.2
 
 
 def _hinted(attributes: str) -> bool:
@@ -202,16 +203,16 @@ def host_templates(pages: DataFrame, host: str, content: str) -> DataFrame:
 
 
 def main_text(page: str | None, template: set[int]) -> str:
-    """Blocks outside of the template; inside the page's articles if it marks any.
-
-    What an article element holds is its text even if many pages repeat it.
-    """
+    """Blocks outside of the template; what lies outside of the page's articles only if it is more than a small rest."""
     blocks = blocks_of(page_runs(page))
+    if template and blocks:
+        hashes = _hash([f"{path}\n{text}" for path, text, _ in blocks]).tolist()
+        blocks = [b for b, h in zip(blocks, hashes) if h not in template]
     marked = [text for _, text, main in blocks if main]
-    if marked or not template or not blocks:
-        return "\n".join(marked or [text for _, text, _ in blocks])
-    hashes = _hash([f"{path}\n{text}" for path, text, _ in blocks]).tolist()
-    return "\n".join(text for (_, text, _), h in zip(blocks, hashes) if h not in template)
+    rest = sum(len(text) for _, text, main in blocks if not main)
+    if marked and rest <= MAX_REST * (rest + sum(map(len, marked))):
+        return "\n".join(marked)
+    return "\n".join(text for _, text, _ in blocks)
 
 
 def extract_text(pages: DataFrame, url: str = "url", content: str = "html", name: str = "main_text") -> DataFrame:

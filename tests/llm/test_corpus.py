@@ -63,6 +63,15 @@ def test_page_text_leaves_template_and_menus_out(spark):
     assert (got[8], got[9]) == ("", "a b")
 
 
+def test_articles_are_judged_by_the_template_too(spark):
+    teaser = "<body><article><p>In short {0}</p></article><div><p>{1}</p><p>{2}</p></div>"
+    repeated = "<body><article><p>{1}</p><p>Write to our editors</p></article>"
+    rows = [(i, f"http://{h}.org/", page.format(i, prose(i, 30), prose(i + 50, 30))) for h, page in (("a", teaser), ("b", repeated)) for i in range(8)]
+    got = {(r.url[7], r.page_id): r.main_text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got["a", 3] == f"In short 3\n{prose(3, 30)}\n{prose(53, 30)}"
+    assert got["b", 3] == prose(3, 30)
+
+
 def test_names_of_wrappers_and_articles_do_not_drop_the_page():
     story, comments = f"<p>{prose(1, 40)}</p>", f"<div class=comments><article class=comment>{prose(2, 60)}</article></div>"
     pages = [
