@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +21,61 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+# Where the tables that ``stored`` wrote lie, and which of them the current block removes at its end.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_passing: ContextVar[list[DataFrame] | None] = ContextVar("passing", default=None)
+
+
+def stored(df: DataFrame, name: str, instead_of: DataFrame | None = None) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps then read files instead of repeating the work, and Spark
-    plans joins with the table by its real size.
+    plans joins with the table by its real size.  ``instead_of`` is a table
+    stored earlier that is removed once this one is written.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(table)
+    if instead_of is not None:
+        _remove(instead_of)
+    return table
+
+
+def _remove(table: DataFrame) -> None:
+    path = _folders.pop(table, None)
+    if path is not None:
+        spark = table.sparkSession.sparkContext
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def passing_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that ``stored`` writes inside of this block when it ends.
+
+    Yields a function that stores a table for longer: what leaves the block
+    must not read a removed one.
+    """
+    outer, tables = _passing.get(), []
+
+    def lasting(df: DataFrame, name: str) -> DataFrame:
+        _passing.set(outer)
+        try:
+            return stored(df, name)
+        finally:
+            _passing.set(tables)
+
+    _passing.set(tables)
+    try:
+        yield lasting
+    finally:
+        _passing.set(outer)
+        for table in tables:
+            _remove(table)
 
 
 def free_name(df: DataFrame, base: str) -> str:

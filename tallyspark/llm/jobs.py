@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (
+    code_compression,
     embeddings,
     html_text,
     mixing,
     near_duplicates,
     packing,
     quality,
+    quality_classifier,
     repeated_text,
     tokens,
     toxicity,
     url_rules,
+    whitening,
 )
-from tallyspark.llm.frames import stored, table
+from tallyspark.llm.frames import join_null_safe, stored, table
 
 SITE_RULES = (
     url_rules.site_rule("com", "/", url_rules.ALLOW),
@@ -94,3 +97,27 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses when passages of earlier documents are taken out."""
     return repeated_text.without_repeats(table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document; a third of the labels is held out from fitting."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = quality_classifier.train_quality(docs, table(spark, root, "labels").filter(~held_out))
+    scored = quality_classifier.score_quality(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality_classifier.CUT).cast("int").alias("predicted")
+    )
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every embedding, how far it is from the vector, and the same summed over its label."""
+    codes = code_compression.compress_vectors(table(spark, root, "embeddings"))
+    total = F.sum(F.col("error").cast("decimal(38,0)")).try_cast("long")
+    by_label = stored(codes.groupBy("label").agg(total.alias("label_error")), "label_errors")
+    return join_null_safe(codes, by_label, "label").select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Up to eight whitened components of every embedding, one row for each."""
+    return whitening.whiten_vectors(table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
