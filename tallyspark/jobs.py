@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.plans import bill_analytics as BA
+from tallyspark.plans import bill_history as H
 from tallyspark.plans import bills as B
 from tallyspark.plans import cross as X
 from tallyspark.plans import dashboards as D
 from tallyspark.plans import identity as I
 from tallyspark.plans import ledger as L
+from tallyspark.plans import ledger_books as LB
 from tallyspark.plans import ledger_sketches as LS
 from tallyspark.plans import models as M
 from tallyspark.plans import quality as Q
+from tallyspark.plans import register as R
 from tallyspark.sources import export as E
 from tallyspark.sources import workbooks as W
 from tallyspark.session import work_dir
+from tallyspark.sources.keyed import KeyedTable
 from tallyspark.sources.tables import BILL_EXPORT, EXPORT_WORKBOOKS, LEDGER_EXPORT, read_table, written
 
 
@@ -124,8 +128,18 @@ def bill_status_mismatch(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def current_bills(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the current state of every bill, one row per bill, as a table and return it."""
-    return written_report(BA.current_bills(bills(spark, root)), "current_bills", out_dir)
+    """Merge the exported bills into the table ``current_bills`` of a folder and return its current rows.
+
+    The table is made if the folder has none.  Later runs into the same
+    folder replace only the parts whose bills they hold.
+    """
+    folder = (out_dir or work_dir(spark, "tables")).rstrip("/")
+    return BA.update_current_bills(bills(spark, root), KeyedTable(spark, f"{folder}/current_bills", BA.BILL_KEY))
+
+
+def bill_state_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Add all exported bills to the history kept in a folder, by default a new one, and return the history."""
+    return H.record_bill_history(bills(spark, root), (out_dir or work_dir(spark, "tables")).rstrip("/"))
 
 
 def bill_parse_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -272,3 +286,29 @@ def ledger_dashboard_batch(spark: SparkSession, root: str, out_dir: str | None =
 
 def student_statement_of_account(spark: SparkSession, root: str) -> DataFrame:
     return X.student_statement_of_account(bills(spark, root), ledger(spark, root))
+
+
+def student_register(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write one clean record per student number as a table and return it."""
+    return written_report(R.student_register(bills(spark, root)), "student_register", out_dir)
+
+
+def match_holders_to_students(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the links between ledger holders and student numbers as a table and return it."""
+    links = R.match_holders_to_students(ledger(spark, root), R.student_register(bills(spark, root)))
+    return written_report(links, "holder_links", out_dir)
+
+
+arrears_reminders = _bill_report(R.arrears_reminders)
+
+
+def movements(spark: SparkSession, root: str) -> DataFrame:
+    return LB.distinct_movements(ledger_raw(spark, root))
+
+
+def double_tuition_payments(spark: SparkSession, root: str) -> DataFrame:
+    return LB.double_tuition_payments(movements(spark, root))
+
+
+def account_trial_balance(spark: SparkSession, root: str) -> DataFrame:
+    return LB.account_trial_balance(movements(spark, root))

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import TOTAL_TYPE, name_key, sum0
 from tallyspark.operators.relational import grouped_sums
 from tallyspark.rules import PAID_WORD, UNPAID_WORD
+from tallyspark.sources.keyed import KeyedTable
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
 
+# What identifies a bill across exports; nulls compare equal.
+BILL_KEY = ("student_id", "bill_name", "bill_date")
+
 
 def _unpaid(bills: DataFrame) -> DataFrame:
     return bills.filter(F.col("unpaid_flag") == UNPAID_WORD)
@@ -173,16 +177,26 @@ def current_bills(bills: DataFrame) -> DataFrame:
     many rows is split by adaptive skew handling instead of being sorted in
     one task.
     """
-    key = ["student_id", "bill_name", "bill_date"]
     rows = bills.distinct()
-    latest = rows.groupBy(*key).agg(F.max("src_file").alias("_latest"))
+    latest = rows.groupBy(*BILL_KEY).agg(F.max("src_file").alias("_latest"))
     r, lt = rows.alias("r"), latest.alias("l")
-    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"l.{k}")) for k in key] + [
+    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"l.{k}")) for k in BILL_KEY] + [
         F.col("r.src_file") == F.col("l._latest")
     ]
     return r.join(lt, cond, "left_semi").select(*bills.columns)
 
 
+def update_current_bills(bills: DataFrame, table: KeyedTable) -> DataFrame:
+    """Merge bills into a table of current bills and return the whole table.
+
+    Only the buckets of bills that the new rows hold are read and rewritten.
+    The order in which workbooks arrive does not matter, and merging one
+    again changes nothing.
+    """
+    table.upsert(bills, lambda current, new: current_bills(current.unionByName(new)))
+    return table.read(bills.schema)
+
+
 def approx_arrears_quantiles(bills: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of per-student arrears in each unit.
 

@@ -1,10 +1,9 @@
 """The current state of every bill, maintained as bill workbooks arrive.
 
 Merging is "newest workbook wins" per bill, which does not depend on the
-order in which workbooks arrive: each batch merges its bills into the
-previous version of the table with :func:`current_bills`, and the result is
-written as a new version.  Replaying a batch, or delivering a workbook
-twice, gives the same table.
+order in which workbooks arrive: each batch is merged into the table of
+current bills, where only the buckets of its bills are rewritten.  Replaying
+a batch, or delivering a workbook twice, gives the same table.
 """
 
 from __future__ import annotations
@@ -21,9 +20,10 @@ from pyspark.sql.types import (
 )
 
 from tallyspark.functions.text import sum0
-from tallyspark.plans.bill_analytics import current_bills
+from tallyspark.plans.bill_analytics import BILL_KEY, update_current_bills
 from tallyspark.plans.bills import normalize_bills
 from tallyspark.rules import DEFAULT_BILL_RULES, UNPAID_WORD, BillRules
+from tallyspark.sources.keyed import KeyedTable
 from tallyspark.streaming.runner import file_stream, run_batches
 from tallyspark.streaming.state import BatchFolder
 
@@ -88,7 +88,7 @@ def arrears_by_student(current: DataFrame) -> DataFrame:
 def _folders(spark: SparkSession, state: str):
     base = state.rstrip("/")
     return (
-        BatchFolder(spark, f"{base}/current"),
+        KeyedTable(spark, f"{base}/current_bills", BILL_KEY),
         BatchFolder(spark, f"{base}/arrears"),
         f"{base}/checkpoint",
     )
@@ -104,24 +104,20 @@ def streaming_current_bills(
 ) -> DataFrame:
     """Upsert each arriving batch of bill workbooks into the current bills table.
 
-    Version ``n`` of ``<state>/current`` is built from the newest version
-    before ``n`` and batch ``n``; with ``with_arrears`` the per-student
-    arrears are rewritten from it as well.  Returns the current table.
+    With ``with_arrears`` the per-student arrears are rewritten from
+    ``<state>/current_bills`` after each batch as well.  Returns the current
+    table.
     """
     current, arrears, checkpoint = _folders(spark, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        previous = current.read_latest(BILLS_SCHEMA, before=batch_id)
-        merged = current_bills(previous.unionByName(normalize_bills(batch, rules)))
-        path = current.write(merged, batch_id)
-        current.prune_superseded()
+        latest = update_current_bills(normalize_bills(batch, rules), current)
         if with_arrears:
-            latest = spark.read.schema(BILLS_SCHEMA).parquet(path)
             arrears.write(arrears_by_student(latest), batch_id)
             arrears.prune_superseded()
 
     run_batches(file_stream(spark, landing, BILL_RAW_SCHEMA, max_files_per_trigger), process, checkpoint)
-    return current.read_latest(BILLS_SCHEMA)
+    return current.read(BILLS_SCHEMA)
 
 
 def streaming_arrears_by_student(
