@@ -79,7 +79,8 @@ def academic_year(d: Column) -> Column:
 # A match of "(.+)," can only start at a line start, since "." stops at a
 # line feed; anchoring says so and keeps comma-less lines linear to reject.
 HEAD_BEFORE_LAST_COMMA = r"(?m)^(.+),"
-LINE_AFTER_COMMA = r",\s\n(.+)"
+# ``U`` counts no-break and other Unicode spaces as white space.
+LINE_AFTER_COMMA = r"(?U),\s\n(.+)"
 
 
 def strict_time(c: Column, fmt: str) -> Column:

@@ -21,6 +21,7 @@ from tallyspark.plans import ledger_books as LB
 from tallyspark.plans import ledger_sketches as LS
 from tallyspark.plans import models as M
 from tallyspark.plans import quality as Q
+from tallyspark.plans import refresh as RF
 from tallyspark.plans import register as R
 from tallyspark.sources import export as E
 from tallyspark.sources import workbooks as W
@@ -214,7 +215,7 @@ def bill_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_allocation_fifo(spark: SparkSession, root: str) -> DataFrame:
-    return X.payment_allocation_fifo(bills(spark, root), ledger(spark, root))
+    return X.payment_allocation_fifo(bills(spark, root), movements(spark, root))
 
 
 def uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -241,6 +242,14 @@ def ledger_span(ledger_df: DataFrame):
     return row["s"], row["e"]
 
 
+def statement_period(ledger_df: DataFrame, start, end):
+    """The given period, open ends filled from the ledger's span; nulls if the ledger has no date."""
+    if start is None or end is None:
+        first, last = ledger_span(ledger_df)
+        start, end = start or first, end or last
+    return start, end
+
+
 def export_revenue_statement(
     spark: SparkSession, root: str, start=None, end=None, out_dir: str | None = None
 ) -> DataFrame:
@@ -249,8 +258,7 @@ def export_revenue_statement(
     Without a period the whole span of the ledger is used.
     """
     led = ledger(spark, root)
-    if start is None or end is None:
-        start, end = ledger_span(led)
+    start, end = statement_period(led, start, end)
     lines = E.revenue_statement_lines(L.revenue_statement(led, start=start, end=end), start, end)
     E.write_single_csv(
         lines, out_dir or work_dir(spark, "statements"), E.statement_file_name("Pendapatan", start, end)
@@ -263,8 +271,7 @@ def export_minimart_statement(
 ) -> DataFrame:
     """Write the minimart statement for a period as one CSV file; return its lines."""
     led = ledger(spark, root)
-    if start is None or end is None:
-        start, end = ledger_span(led)
+    start, end = statement_period(led, start, end)
     lines = E.minimart_statement_lines(L.minimart_statement(led, start=start, end=end), start, end)
     E.write_single_csv(
         lines,
@@ -285,7 +292,7 @@ def ledger_dashboard_batch(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def student_statement_of_account(spark: SparkSession, root: str) -> DataFrame:
-    return X.student_statement_of_account(bills(spark, root), ledger(spark, root))
+    return X.student_statement_of_account(bills(spark, root), movements(spark, root))
 
 
 def student_register(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -312,3 +319,20 @@ def double_tuition_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def account_trial_balance(spark: SparkSession, root: str) -> DataFrame:
     return LB.account_trial_balance(movements(spark, root))
+
+
+def billing_and_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return RF.billing_and_revenue(BA.current_bills(bills(spark, root)), movements(spark, root))
+
+
+def finance_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild and publish all finance tables from the uploaded workbooks; return billing and revenue per month."""
+    return RF.finance_refresh(uploads(spark, root), out_dir or work_dir(spark, "finance"))
+
+
+def export_bill_category_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the bill category report as one CSV file and return its lines."""
+    exported = bills(spark, root)
+    lines = E.category_report_lines(B.bill_category_totals(exported), B.bill_category_breakdown(exported))
+    E.write_single_csv(lines, out_dir or work_dir(spark, "statements"), "Rekap Tagihan per Kategori")
+    return lines

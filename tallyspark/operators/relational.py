@@ -217,6 +217,7 @@ def append_total(
     blank_cols: Sequence[str],
     measures: Sequence[str],
     only_if_lines: bool = False,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """Lines followed by a ``Total`` row holding the sums of ``measures``.
 
@@ -224,9 +225,11 @@ def append_total(
     empty strings and every other column is null.  With ``only_if_lines``
     an empty listing gets no total row either.  The total is a global
     aggregate with partial sums per task, not a window over the listing.
+    It is taken from ``sums`` if given: partial sums of the same lines that
+    are cheaper to read.
     """
     aggs = [sum0(m).alias(m) for m in measures] + [F.count(F.lit(1)).alias("_lines")]
-    total = lines.agg(*aggs)
+    total = (lines if sums is None else sums).agg(*aggs)
     if only_if_lines:
         total = total.filter(F.col("_lines") > 0)
     types = {f.name: f.dataType for f in lines.schema.fields}

@@ -1,13 +1,5 @@
 -- Monthly balances of every account, months without movements included.
-WITH distinct_movements AS (
-  SELECT * FROM ledger SEMI JOIN (
-    SELECT first.f AS src_file, first.r AS src_row FROM (
-      SELECT MIN({'f': src_file, 'r': src_row}) AS first FROM ledger_export
-      WHERE src_file IN (SELECT src_file FROM ledger)
-      GROUP BY txn_raw, account_raw, party_raw, description_raw, debit_raw, credit_raw))
-  USING (src_file, src_row)
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY src_file, src_row) = 1),
-dated AS (SELECT *, date_trunc('month', txn_date)::DATE AS m FROM distinct_movements WHERE txn_date IS NOT NULL),
+WITH dated AS (SELECT *, date_trunc('month', txn_date)::DATE AS m FROM distinct_movements WHERE txn_date IS NOT NULL),
 months AS (
   SELECT account_code, unnest(generate_series(MIN(m), (SELECT MAX(m) FROM dated), INTERVAL 1 MONTH))::DATE AS m
   FROM dated GROUP BY account_code),

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.fields import month_order
 from tallyspark.functions.text import TOTAL_TYPE, name_key, sum0
 from tallyspark.operators.relational import grouped_sums
 from tallyspark.rules import PAID_WORD, UNPAID_WORD
@@ -239,6 +240,8 @@ def consecutive_unpaid_months(bills: DataFrame, min_months: int = 3) -> DataFram
     """
     months = (
         current_bills(bills)
+        # Titles name their month in any case: "SPP Bulan Juli".
+        .withColumn("month_order", month_order(F.upper("bill_name")))
         .filter(
             (F.col("category") == "SPP")
             & (F.col("unpaid_flag") == UNPAID_WORD)

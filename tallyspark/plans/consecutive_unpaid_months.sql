@@ -5,9 +5,14 @@ c AS (
   SELECT d.* FROM d JOIN l
     ON d.student_id IS NOT DISTINCT FROM l.student_id AND d.bill_name IS NOT DISTINCT FROM l.bill_name
    AND d.bill_date IS NOT DISTINCT FROM l.bill_date AND d.src_file = l.m),
+named AS (
+  SELECT * REPLACE (list_position(['JULI', 'AGUSTUS', 'SEPTEMBER', 'OKTOBER', 'NOVEMBER', 'DESEMBER', 'JANUARI', 'FEBRUARI',
+      'MARET', 'APRIL', 'MEI', 'JUNI'], regexp_extract(upper(bill_name),
+      'JULI|AGUSTUS|SEPTEMBER|OKTOBER|NOVEMBER|DESEMBER|JANUARI|FEBRUARI|MARET|APRIL|MEI|JUNI')) AS month_order)
+  FROM c),
 m AS (
   SELECT student_id, academic_year, CAST(month_order AS INTEGER) AS m, COALESCE(SUM(outstanding), 0) AS owed
-  FROM c
+  FROM named
   WHERE category = 'SPP' AND unpaid_flag = 'Belum' AND student_id IS NOT NULL
     AND academic_year IS NOT NULL AND month_order IS NOT NULL
   GROUP BY 1, 2, 3),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import TOTAL_TYPE, month_text, name_key, sum0
-from tallyspark.operators.relational import nulls_last, number_rows
+from tallyspark.operators.relational import SOURCE_ORDER, nulls_last, number_rows
 from tallyspark.plans.bill_analytics import current_bills
 
 TUITION = "SPP"
@@ -54,9 +54,12 @@ def bill_ledger_reconciliation(bills: DataFrame, ledger: DataFrame) -> DataFrame
     )
 
 
-def payment_allocation_fifo(bills: DataFrame, ledger: DataFrame) -> DataFrame:
+def payment_allocation_fifo(bills: DataFrame, movements: DataFrame) -> DataFrame:
     """Spread each student's tuition credits over their tuition bills, oldest first.
 
+    ``movements`` holds every ledger movement once, or a credit exported
+    twice would count as paid twice.
+
     Bills are taken in their current state (newest workbook wins, repeats
     collapsed) and matched to ledger holders by trimmed, upper-cased name.
     Each bill receives what is left of the student's credits after the
@@ -71,7 +74,7 @@ def payment_allocation_fifo(bills: DataFrame, ledger: DataFrame) -> DataFrame:
         "_amount", F.coalesce(F.col("total"), F.lit(0)).cast(TOTAL_TYPE)
     )
     cash = (
-        ledger.filter((F.col("category") == TUITION) & F.col("holder_name").isNotNull())
+        movements.filter((F.col("category") == TUITION) & F.col("holder_name").isNotNull())
         .groupBy(name_key(F.col("holder_name")).alias("name_key"))
         .agg(sum0("credit").alias("credited"))
     )
@@ -81,6 +84,9 @@ def payment_allocation_fifo(bills: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("src_file"),
         F.col("src_row"),
     ]
+    tuition = tuition.select(
+        "name_key", "student_id", "bill_name", "bill_date", "due_date", "total", "_amount", "unpaid_flag", *SOURCE_ORDER
+    )
     numbered = number_rows(tuition, ["name_key"], order, name="seq", running={"_billed": "_amount"})
     with_cash = numbered.join(cash, "name_key", "left").withColumn(
         "credited", F.coalesce(F.col("credited"), F.lit(0)).cast(TOTAL_TYPE)
@@ -103,9 +109,11 @@ def payment_allocation_fifo(bills: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def student_statement_of_account(bills: DataFrame, ledger: DataFrame) -> DataFrame:
+def student_statement_of_account(bills: DataFrame, movements: DataFrame) -> DataFrame:
     """Each student's tuition account: bills charged and credits received, with a running balance.
 
+    ``movements`` holds every ledger movement once.
+
     Charges are the student's tuition bills in their current state (newest
     workbook wins, repeats collapsed), dated by bill date; payments are the
     tuition credits of the ledger holder with the same trimmed, upper-cased
@@ -126,7 +134,7 @@ def student_statement_of_account(bills: DataFrame, ledger: DataFrame) -> DataFra
         "src_file",
         "src_row",
     )
-    payments = ledger.filter(
+    payments = movements.filter(
         (F.col("category") == TUITION) & F.col("holder_name").isNotNull()
     ).select(
         name_key(F.col("holder_name")).alias("name_key"),

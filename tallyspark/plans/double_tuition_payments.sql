@@ -1,13 +1,5 @@
 -- Tuition payments equal to another of the last seven days, every movement counted once.
-WITH distinct_movements AS (
-  SELECT * FROM ledger SEMI JOIN (
-    SELECT first.f AS src_file, first.r AS src_row FROM (
-      SELECT MIN({'f': src_file, 'r': src_row}) AS first FROM ledger_export
-      WHERE src_file IN (SELECT src_file FROM ledger)
-      GROUP BY txn_raw, account_raw, party_raw, description_raw, debit_raw, credit_raw))
-  USING (src_file, src_row)
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY src_file, src_row) = 1),
-paid AS (
+WITH paid AS (
   SELECT src_file, src_row, txn_date, holder_name, account_code, credit FROM distinct_movements
   WHERE category = 'SPP' AND credit > 0 AND txn_date IS NOT NULL AND account_code IS NOT NULL AND holder_name <> 'YPCI')
 SELECT a.src_file, a.src_row, a.txn_date, a.holder_name, a.account_code, a.credit, MAX(b.txn_date) AS previous_date

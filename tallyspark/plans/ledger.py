@@ -2,9 +2,8 @@
 
 A workbook (``src_file``) holding any malformed movement time is rejected
 whole, so normalization needs the list of such files.  That list has one
-entry per bad workbook; its size is checked before it is used, so it is
-applied as a filter or a broadcast only when it is small, and as a shuffle
-anti join otherwise.
+entry per bad workbook and is written as a table, so Spark knows its size
+when it plans the join that leaves their rows out.
 """
 
 from __future__ import annotations
@@ -43,6 +42,8 @@ from tallyspark.operators.relational import (
     share_of_total,
 )
 from tallyspark.rules import DEFAULT_LEDGER_RULES, LedgerRules
+from tallyspark.session import work_dir
+from tallyspark.sources.tables import written
 
 LEDGER_COLUMNS = (
     "src_file",
@@ -217,10 +218,14 @@ def revenue_statement(
 
     Movements are matched on description alone, so a description that is
     positive in one unit also brings its rows of other units.  With no
-    movements there are no rows at all.
+    movements there are no rows at all.  The sums per description are
+    written once and give both the wanted descriptions and the total, so the
+    ledger is read for them and for the lines only.
     """
     sel = _accounts_selection(ledger, units, start, end, accounts, rules)
-    wanted = _description_sums(sel).select("description").distinct()
+    sums = grouped_sums(sel.filter("description IS NOT NULL"), ["description", "unit"], ["credit"], drop_null_keys=False)
+    sums = written(sums, work_dir(ledger.sparkSession, "description-sums"))
+    wanted = sums.filter("unit IS NOT NULL AND credit > 0").select("description").distinct()
     lines = sel.join(wanted, "description", "left_semi").select(
         format_date(F.col("txn_date")).alias("txn_date"),
         "holder_name",
@@ -237,6 +242,7 @@ def revenue_statement(
         blank_cols=("holder_name", "unit", "description"),
         measures=("credit",),
         only_if_lines=True,
+        sums=sums.join(wanted, "description", "left_semi"),
     )
     return full.orderBy("is_total", "src_file", "src_row")
 

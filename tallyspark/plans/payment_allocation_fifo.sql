@@ -10,7 +10,7 @@ t AS (
   FROM c WHERE category = 'SPP' AND student_name IS NOT NULL),
 cash AS (
   SELECT upper(trim(holder_name)) AS name_key, CAST(COALESCE(SUM(credit), 0) AS DECIMAL(38,2)) AS credited
-  FROM ledger WHERE category = 'SPP' AND holder_name IS NOT NULL GROUP BY 1),
+  FROM distinct_movements WHERE category = 'SPP' AND holder_name IS NOT NULL GROUP BY 1),
 n AS (
   SELECT t.*, row_number() OVER w AS seq,
     SUM(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS billed

@@ -111,12 +111,12 @@ def arrears_reminders(bills: DataFrame) -> DataFrame:
     owing = students.filter(F.col("outstanding") > 0).withColumn("first", F.get("lines", F.lit(0))["bill"])
 
     def line(entry: Column) -> Column:
-        due = F.concat(F.lit(", jatuh tempo "), format_date(entry["bill.due_date"]))
+        due = F.concat(F.lit(", jatuh tempo "), format_date(entry["bill"]["due_date"]))
         return F.concat(
             F.lit("- "),
-            fill_missing(entry["bill.bill_name"], "Tagihan tanpa nama"),
+            fill_missing(entry["bill"]["bill_name"], "Tagihan tanpa nama"),
             F.lit(": Rp"),
-            format_rupiah(F.coalesce(entry["bill.outstanding"], F.lit(0))),
+            format_rupiah(F.coalesce(entry["bill"]["outstanding"], F.lit(0))),
             fill_missing(due, ""),
         )
 

@@ -1,7 +1,7 @@
 """Plain-SQL statements of what reports return, for cross-checking in DuckDB.
 
 Each report's ``<name>.sql`` beside this module reads the normalized
-``bills`` or ``ledger`` relation; :func:`sql_statement` prefixes the
+``bills``, ``ledger`` or ``distinct_movements`` relation; :func:`sql_statement` prefixes the
 normalization so the statement runs over the raw export tables alone.
 """
 
@@ -15,6 +15,7 @@ from tallyspark.plans.dashboards import BILL_REPORTS, LEDGER_REPORTS
 _BASES = {
     "bills": "bills_normalized.sql",
     "ledger": "ledger_normalized.sql",
+    "distinct_movements": "distinct_movements.sql",
 }
 
 
@@ -63,10 +64,12 @@ def sql_statement(name: str) -> str:
 def with_normalized(sql: str) -> str:
     """A statement over ``bills`` / ``ledger`` made to run over the raw export tables."""
     body = _strip_comments(sql).strip()
-    ctes = []
-    for rel, fname in _BASES.items():
-        if re.search(rf"\b{rel}\b", body):
-            ctes.append(f"{rel} AS (\n{_strip_comments(_read(fname)).strip()}\n)")
+    ctes, used = [], body
+    # Later relations read earlier ones.
+    for rel, fname in reversed(_BASES.items()):
+        if re.search(rf"\b{rel}\b", used):
+            ctes.insert(0, f"{rel} AS (\n{_strip_comments(_read(fname)).strip()}\n)")
+            used += ctes[0]
     if not ctes:
         return body
     if body[:15].upper() == "WITH RECURSIVE ":

@@ -12,7 +12,7 @@ e AS (
   UNION ALL
   SELECT upper(trim(holder_name)), txn_date, 'payment', description,
     CAST(-COALESCE(credit, 0) AS DECIMAL(38,2)), src_file, src_row
-  FROM ledger WHERE category = 'SPP' AND holder_name IS NOT NULL)
+  FROM distinct_movements WHERE category = 'SPP' AND holder_name IS NOT NULL)
 SELECT name_key, CAST(row_number() OVER w AS INTEGER) AS seq, entry_date, kind, text, amount,
   CAST(SUM(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS balance,
   src_file, src_row
