@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
-from tallyspark.llm.frames import free_name, stored
+from tallyspark.llm.frames import free_name, passing_tables, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -151,32 +151,30 @@ def _links(tile: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(a, b) for a, b in edges if a != b], columns=["a", "b"], dtype="int64")
 
 
-def pivot_links(elements: DataFrame) -> DataFrame:
-    """Links of all texts in parts of several tiles to about ``PIVOTS`` texts of their part."""
-    sizes = elements.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > TILE)
-    dealt = elements.join(sizes, "part").withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int"))
-    members = dealt.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int")).withColumn("side", F.lit(1))
+def pivot_links(members: DataFrame) -> DataFrame:
+    """Links of all texts in parts of several tiles to about ``PIVOTS`` texts of their part, which has ``n``."""
+    dealt = members.withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int"))
+    own = dealt.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int")).withColumn("side", F.lit(1))
     pivots = dealt.filter(F.pmod(F.xxhash64("id", F.lit(1)), "n") < PIVOTS)
     pivots = pivots.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).withColumn("side", F.lit(0))
-    return members.unionByName(pivots).drop("n", "tiles").groupBy("part", "tile").applyInPandas(_links, "a long, b long")
+    return own.unionByName(pivots).drop("n", "tiles").groupBy("part", "tile").applyInPandas(_links, "a long, b long")
 
 
-def checked_links(texts: DataFrame) -> DataFrame:
-    """Links that connect the similar texts among those of ``id``, ``part`` and ``t`` in the same part.
+def large_part_links(members: DataFrame) -> DataFrame:
+    """Links that connect the similar texts of parts that take several tiles.
 
-    In a large part, all texts are first compared with a few pivots.  The
-    largest class found so is the part's core.  Pairs within the core need no
-    further check, as they are connected already.  All other pairs are
-    checked in tiles, each pair of tiles in a task of its own.  Within a
-    tile, side 2 stands for both sides.
+    All texts are first compared with a few pivots.  The largest class found
+    so is the part's core.  Pairs within the core need no further check, as
+    they are connected already.  All other pairs are checked in tiles, each
+    pair of tiles in a task of its own.  Within a tile, side 2 stands for
+    both sides.
     """
-    elements = stored(texts.mapInPandas(_elements, "id long, part long, elements binary"), "elements")
-    near = stored(pivot_links(elements), "pivot_links")
-    classes = elements.select("id", "part").join(connected_components(near), "id")
+    near = stored(pivot_links(members), "pivot_links")
+    classes = members.select("id", "part").join(connected_components(near), "id")
     counts = classes.groupBy("part", "component").agg(F.count(F.lit(1)).alias("n"))
     cores = counts.groupBy("part").agg(F.max_by("component", F.struct("n", "component")).alias("component"))
     core = stored(classes.join(cores, ["part", "component"]).select("id", F.lit(True).alias("core")), "core")
-    marked = elements.join(core, "id", "left").withColumn("core", F.coalesce("core", F.lit(False)))
+    marked = members.join(core, "id", "left").withColumn("core", F.coalesce("core", F.lit(False)))
     rest, inner = F.count_if(~F.col("core")), F.count_if("core")
     sizes = marked.groupBy("part").agg(
         F.ceil(rest / TILE).cast("int").alias("rest"), F.ceil(inner / TILE).cast("int").alias("inner")
@@ -185,7 +183,8 @@ def checked_links(texts: DataFrame) -> DataFrame:
     tiles = F.when(F.col("core"), F.col("inner")).otherwise(F.col("rest"))
     first = F.when(F.col("core"), F.col("rest")).otherwise(0)
     met = F.when(F.col("core"), F.col("rest")).otherwise(F.col("rest") + F.col("inner"))
-    dealt = marked.join(sizes.filter("rest > 0"), "part").withColumn("tile", (first + F.pmod(F.xxhash64("id"), tiles)).cast("int"))
+    open_parts = stored(sizes.filter("rest > 0"), "open_parts")
+    dealt = marked.join(open_parts, "part").withColumn("tile", (first + F.pmod(F.xxhash64("id"), tiles)).cast("int"))
     other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
     tile, own = F.col("tile"), F.col("other")
     placed = other.select(
@@ -199,6 +198,31 @@ def checked_links(texts: DataFrame) -> DataFrame:
     return near.union(placed.groupBy("part", "low", "high").applyInPandas(_links, "a long, b long"))
 
 
+def checked_links(texts: DataFrame) -> DataFrame:
+    """Links that connect the similar texts among those of ``id``, ``part`` and ``t`` in the same part.
+
+    Nearly all parts hold few texts, whose pairs are all compared in one go.
+    """
+    elements = stored(texts.mapInPandas(_elements, "id long, part long, elements binary"), "elements")
+    large = stored(elements.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > TILE), "large_parts")
+    small = elements.join(large, "part", "left_anti").withColumn("side", F.lit(2))
+    return small.groupBy("part").applyInPandas(_links, "a long, b long").union(large_part_links(elements.join(large, "part")))
+
+
+def candidate_links(texts: DataFrame) -> DataFrame:
+    """Links that connect all texts sharing a band, from their ``id`` and ``bands``.
+
+    The first text of a band leads it.  Every text is linked to the smallest
+    of its leaders, and that one to the text's other leaders, so texts that
+    share many bands add few different links.
+    """
+    banded = texts.select("id", F.explode("bands").alias("band"))
+    leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    led = banded.join(leaders, "band").groupBy("id").agg(F.collect_set("leader").alias("leaders"))
+    ends = led.select(F.explode(F.array_union(F.array("id"), "leaders")).alias("a"), F.array_min("leaders").alias("b"))
+    return ends.filter("a <> b").distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``row``, ``key``, ``class_id``, ``class_size`` and ``kept`` for every row of ``docs``.
 
@@ -212,37 +236,37 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("t"))
     prints = (F.xxhash64("t").alias("p"), F.xxhash64("t", F.lit(1)).alias("q"))
     schema = f"row long, key {key_type}, p long, q long, bands array<long>"
-    signed = stored(rows.select("row", "key", *prints, "t").mapInPandas(_bands, schema), "signatures")
-
-    # Equal texts are one node, named by its first row.
-    first = F.struct(F.col("key").isNull().alias("last"), "key", "row")
-    worded = signed.filter("bands IS NOT NULL")
-    texts = stored(
-        worded.groupBy("p", "q").agg(
-            F.min("row").alias("id"), F.min(first).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("bands").alias("bands")
-        ),
-        "texts",
-    )
-    banded = texts.select("id", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    candidates = banded.join(leaders, "band").filter("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    parts = stored(connected_components(candidates), "parts")
-
-    wanted = texts.join(parts, "id").select("p", "q", "id", F.col("component").alias("part"))
-    found = rows.select(*prints, "t").join(stored(wanted, "wanted"), ["p", "q"]).groupBy("id", "part").agg(F.any_value("t").alias("t"))
-    classes = stored(connected_components(checked_links(found)), "classes")
-
-    labelled = texts.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
-    heads = labelled.groupBy("class").agg(F.min("first").alias("head"), F.sum("n").alias("size"))
-    members = labelled.select("p", "q", "class").join(heads, "class").select("p", "q", "head", "size")
-    joined = signed.drop("bands").join(stored(members, "members"), ["p", "q"], "left")
-    return joined.select(
-        "row",
-        F.col("key").alias(key),
-        F.when(F.col("head").isNull(), F.col("key")).otherwise(F.col("head.key")).alias("class_id"),
-        F.coalesce("size", F.lit(1)).alias("class_size"),
-        (F.col("head").isNull() | (F.col("head.row") == F.col("row"))).alias("kept"),
-    )
+    with passing_tables() as lasting:
+        signed = stored(rows.select("row", "key", *prints, "t").mapInPandas(_bands, schema), "signatures")
+
+        # Equal texts are one node, named by its first row.
+        first = F.struct(F.col("key").isNull().alias("last"), "key", "row")
+        worded = signed.filter("bands IS NOT NULL")
+        texts = stored(
+            worded.groupBy("p", "q").agg(
+                F.min("row").alias("id"), F.min(first).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("bands").alias("bands")
+            ),
+            "texts",
+        )
+        parts = stored(connected_components(candidate_links(texts)), "parts")
+
+        wanted = stored(texts.join(parts, "id").select("p", "q", "id", F.col("component").alias("part")), "wanted")
+        # Candidates grow with the corpus, so they are never sent to every task.
+        found = rows.select(*prints, "t").join(wanted.hint("merge"), ["p", "q"])
+        classes = stored(connected_components(checked_links(found.groupBy("id", "part").agg(F.any_value("t").alias("t")))), "classes")
+
+        labelled = texts.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
+        heads = labelled.groupBy("class").agg(F.min("first").alias("head"), F.sum("n").alias("size"))
+        members = labelled.select("p", "q", "class").join(heads, "class").select("p", "q", "head", "size")
+        joined = signed.drop("bands").join(stored(members, "members"), ["p", "q"], "left")
+        found = joined.select(
+            "row",
+            "key",
+            F.when(F.col("head").isNull(), F.col("key")).otherwise(F.col("head.key")).alias("class_id"),
+            F.coalesce("size", F.lit(1)).alias("class_size"),
+            (F.col("head").isNull() | (F.col("head.row") == F.col("row"))).alias("kept"),
+        )
+        return lasting(found, "near_duplicates").withColumnRenamed("key", key)
 
 
 def distinct_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
