@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already holds, by merged suffix indexes.
 
 A passage counts from 50 bytes on.  Every 50-byte window is filed under the
-smallest hash of its 16-byte grams, so equal windows meet under one key.
+smallest hash of its 32-byte grams, so equal windows meet under one key.
 Keys seen in a single document are passed over.  For the others the text
 around the key is indexed: each shard's suffixes are sorted once into a
 Burrows-Wheeler transform, and the transforms are merged by refining their
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,17 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.frames import free_name, stored
 from tallyspark.llm.near_duplicates import GOLDEN, mix
 
 WINDOW = 50
-GRAM = 16
+# A power of two.  Long grams seldom repeat by chance, so nearly all keys that do belong to repeated passages.
+GRAM = 32
 CHUNK = 1 << 20
 GROUP_BYTES = 4_000_000
 HALF = np.uint64(32)
 BUCKETS_PER_PARTITION = 4
-SEGMENT_COLUMNS = ["bucket", "k", "p", "start", "length", "key", "text"]
-SEGMENTS = "bucket int, k binary, p binary, start binary, length binary, key binary, text binary"
+SEGMENT_COLUMNS = ["g", "bucket", "k", "p", "start", "length", "key", "text"]
+SEGMENTS = "g long, bucket int, k binary, p binary, start binary, length binary, key binary, text binary"
 
 
 def window_keys(data: np.ndarray) -> np.ndarray:
@@ -62,19 +62,20 @@ def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys >> HALF) % np.uint64(buckets) << HALF | keys & np.uint64(0xFFFFFFFF)
 
 
-def _group_slots(buckets: int, rows: pd.DataFrame) -> pd.DataFrame:
+def _group_slots(buckets: int, table: pa.Table) -> pa.Table:
     """Slots of the keys in a group of texts, by bucket, with a bit for those of several texts."""
+    rows = table.select(["g", "t"]).to_pandas()
     own = [np.unique(_slots(key_runs(np.frombuffer(t, np.uint8))[0], buckets)) for t in rows["t"]]
     slots, texts = np.unique(np.concatenate(own), return_counts=True)
     bucket, first = np.unique(slots >> HALF, return_index=True)
     cuts = list(zip(first, [*first[1:], len(slots)]))
     low = slots.astype(np.uint32)
-    return pd.DataFrame(
+    return pa.table(
         {
-            "g": rows["g"].iloc[0],
+            "g": np.full(len(bucket), rows["g"].iloc[0]),
             "bucket": bucket.astype(np.int32),
-            "slots": [low[a:b].tobytes() for a, b in cuts],
-            "several": [np.packbits(texts[a:b] > 1).tobytes() for a, b in cuts],
+            "slots": pa.array([low[a:b].tobytes() for a, b in cuts], pa.binary()),
+            "several": pa.array([np.packbits(texts[a:b] > 1).tobytes() for a, b in cuts], pa.binary()),
         }
     )
 
@@ -160,11 +161,14 @@ def window_classes(shards: list[list[bytes]]) -> list[list[np.ndarray]]:
     return out
 
 
-def _group_segments(buckets: int, rows: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
+def _group_segments(buckets: int, table: pa.Table, slots_table: pa.Table) -> pa.Table:
     """Texts around repeated keys by bucket; in buckets below 0 the ranges that the group settles itself."""
+    rows, repeated = table.select(["g", "k", "p", "t"]).to_pandas(), slots_table.to_pandas()
+    kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 6)
+    schema = pa.schema(list(zip(SEGMENT_COLUMNS, kinds)))
     known = np.sort(np.frombuffer(b"".join(repeated["slots"]), np.uint64))
     if not len(known):
-        return pd.DataFrame(columns=SEGMENT_COLUMNS)
+        return schema.empty_table()
     held, settled = defaultdict(list), []
     first_of: dict[bytes, int] = {}
     for k, p, t in rows.sort_values("k")[["k", "p", "t"]].itertuples(index=False):
@@ -179,24 +183,25 @@ def _group_segments(buckets: int, rows: pd.DataFrame, repeated: pd.DataFrame) ->
             else:
                 settled.append((k, p, start, start + length))
     if settled:
-        ranges = _joined(*np.array(settled, np.int64).T)
+        ranges = _joined(np.zeros(len(settled), np.int64), *np.array(settled, np.int64).T).drop(columns="g")
         ranges["length"] = ranges.pop("stop") - ranges["start"]
         held[-1 - settled[0][0] % buckets] = [(*r, 0, b"") for r in ranges.itertuples(index=False)]
     out = []
     for bucket, found in held.items():
         *numbers, texts = zip(*found)
         kinds = (np.int64, np.int64, np.int64, np.int64, np.uint64)
-        out.append((bucket, *[np.array(n, kind).tobytes() for n, kind in zip(numbers, kinds)], b"".join(texts)))
-    return pd.DataFrame(out, columns=SEGMENT_COLUMNS)
+        out.append((rows["g"].iloc[0], bucket, *[np.array(n, kind).tobytes() for n, kind in zip(numbers, kinds)], b"".join(texts)))
+    return pa.table([pa.array(c, kind) for c, kind in zip(zip(*out), schema.types)], schema=schema) if out else schema.empty_table()
 
 
-def _joined(k: np.ndarray, p: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pd.DataFrame:
+def _joined(g: np.ndarray, k: np.ndarray, p: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pd.DataFrame:
     """Byte ranges per document, with ranges that touch or overlap joined."""
-    rows = pd.DataFrame({"k": k, "p": p, "start": start, "stop": stop}).sort_values(["k", "p", "start"])
+    rows = pd.DataFrame({"g": g, "k": k, "p": p, "start": start, "stop": stop}).sort_values(["g", "k", "p", "start"])
     if not len(rows):
         return rows
-    reach = rows.groupby(["k", "p"])["stop"].cummax().shift(fill_value=-1).to_numpy()
-    same = (rows["k"].diff() == 0).to_numpy() & (rows["p"].to_numpy() == rows["p"].shift(fill_value=0).to_numpy())
+    reach = rows.groupby(["g", "k", "p"])["stop"].cummax().shift(fill_value=-1).to_numpy()
+    owner = rows[["g", "k", "p"]].to_numpy()
+    same = np.concatenate([[False], (owner[1:] == owner[:-1]).all(axis=1)])
     first = np.flatnonzero(~(same & (rows["start"].to_numpy() <= reach)))
     out = rows.iloc[first].copy()
     out["stop"] = np.maximum.reduceat(rows["stop"].to_numpy(), first)
@@ -206,8 +211,9 @@ def _joined(k: np.ndarray, p: np.ndarray, start: np.ndarray, stop: np.ndarray) -
 def _repeated_ranges(bucket: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges of a bucket's documents that a smaller document holds too."""
     k, p, start, length = (np.frombuffer(b"".join(bucket[c]), np.int64) for c in ("k", "p", "start", "length"))
+    g = np.repeat(bucket["g"].to_numpy(), bucket["k"].map(len).to_numpy() // 8)
     if bucket["bucket"].iloc[0] < 0:
-        return pd.DataFrame({"k": k, "p": p, "start": start, "stop": start + length})
+        return pd.DataFrame({"g": g, "k": k, "p": p, "start": start, "stop": start + length})
     key = np.frombuffer(b"".join(bucket["key"]), np.uint64)
     # Equal texts are indexed once, in the shard that holds them first.
     text_of: dict[bytes, int] = {}
@@ -230,7 +236,7 @@ def _repeated_ranges(bucket: pd.DataFrame) -> pd.DataFrame:
     _, place, count = np.unique(key_of, return_inverse=True, return_counts=True)
     several = count[place] > 1
     alone = ~several[number] & (smallest[number] < k)
-    found = [_joined(k[alone], p[alone], start[alone], (start + length)[alone])]
+    found = [_joined(g[alone], k[alone], p[alone], start[alone], (start + length)[alone])]
     if several.any():
         members = [np.flatnonzero(several & (shard_of == s)) for s in np.unique(shard_of[several])]
         classes = window_classes([[texts[i] for i in m] for m in members])
@@ -249,59 +255,68 @@ def _repeated_ranges(bucket: pd.DataFrame) -> pd.DataFrame:
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         repeated = least[merged[offset[number[spot]] + within]] < k[spot]
         spot, begin = spot[repeated], start[spot[repeated]] + within[repeated]
-        found.append(_joined(k[spot], p[spot], begin, begin + WINDOW))
+        found.append(_joined(g[spot], k[spot], p[spot], begin, begin + WINDOW))
     return pd.concat(found)
 
 
-def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``k``, ``p`` (a hash of the text) and sorted ``ranges`` of bytes that a smaller document holds too.
+def cut_ranges(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """What is left of ``data`` without the sorted ranges, and how many separate runs were removed."""
+    parts, reached, runs, last = [], 0, 0, -1
+    for start, stop in ranges:
+        if start > last:
+            runs += 1
+        if start > reached:
+            parts.append(data[reached:start])
+        reached = max(reached, stop)
+        last = max(last, stop)
+    return b"".join([*parts, data[reached:]]), runs
+
 
-    Texts are dealt into groups of about ``GROUP_BYTES``.  The keys of all
-    groups meet by bucket, and every group gets back those of its own that
-    are repeated anywhere, so no task and no broadcast holds the corpus's keys.
+def _cut_texts(rows: pa.Table, found: pa.Table) -> Iterator[tuple[bytes | None, int]]:
+    """What is left of every text of a group, and how many runs it lost."""
+    ranges = defaultdict(list)
+    for k, p, start, stop in sorted(zip(*[found[c].to_pylist() for c in ("k", "p", "start", "stop")])):
+        ranges[k, p].append((start, stop))
+    for k, p, t in zip(*[rows[c].to_pylist() for c in ("k", "p", "t")]):
+        yield cut_ranges(t, ranges.get((k, p), [])) if t is not None else (None, 0)
+
+
+def _without_repeated_ranges(
+    docs: DataFrame, key: str, text: str, rest: list[str], cut: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``cut`` of every group of rows and the byte ranges in it that a smaller document holds too.
+
+    A group's rows have ``k``, ``p`` (a hash of the text), ``t`` (its bytes)
+    and ``rest`` (a struct of the columns named so).  Texts are dealt into
+    groups of about ``GROUP_BYTES``, for which they are shuffled once.  The
+    keys of all groups meet by bucket, and every group gets back those of its
+    own that are repeated anywhere, so no task and no broadcast holds the
+    corpus's keys.  Rows that can neither remove nor lose anything are cut
+    where they lie.
     """
     spark = docs.sparkSession
-    rows = docs.filter(F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("k"), F.xxhash64(text).alias("p"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("t")
+    rows = docs.select(
+        F.col(key).cast("long").alias("k"), F.xxhash64(text).alias("p"), F.col(text).cast("binary").alias("t"), F.struct(*rest).alias("rest")
     )
-    rows = rows.filter(F.length("t") >= WINDOW)
-    groups = 1 + (rows.agg(F.sum(F.length("t"))).first()[0] or 0) // GROUP_BYTES
+    indexed = F.coalesce(F.col("k").isNotNull() & (F.length("t") >= WINDOW), F.lit(False))
+    groups = 1 + (rows.filter(indexed).agg(F.sum(F.length("t"))).first()[0] or 0) // GROUP_BYTES
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The row number deals copies of one row to different groups.
-    dealt = rows.withColumn("g", F.pmod(F.xxhash64("k", "p", F.monotonically_increasing_id()), F.lit(groups)))
-    slots = dealt.groupBy("g").applyInPandas(
-        lambda rows: _group_slots(buckets, rows), "g long, bucket int, slots binary, several binary"
-    )
+    dealt = rows.filter(indexed).withColumn("g", F.pmod(F.xxhash64("k", "p", F.monotonically_increasing_id()), F.lit(groups)))
+    slots = dealt.groupBy("g").applyInArrow(lambda rows: _group_slots(buckets, rows), "g long, bucket int, slots binary, several binary")
     repeated = slots.groupBy("bucket").applyInPandas(_repeated_slots, "g long, slots binary")
-    segments = dealt.groupBy("g").cogroup(repeated.groupBy("g")).applyInPandas(
+    segments = dealt.groupBy("g").cogroup(repeated.groupBy("g")).applyInArrow(
         lambda rows, repeated: _group_segments(buckets, rows, repeated), SEGMENTS
     )
-    found = segments.groupBy("bucket").applyInPandas(_repeated_ranges, "k long, p long, start long, stop long")
-    grouped = found.groupBy("k", "p")
-    return stored(grouped.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges")), "ranges")
-
-
-def cut_ranges(data: bytes, ranges: list | None) -> tuple[bytes, int]:
-    """What is left of ``data`` without the sorted ranges, and how many separate runs were removed."""
-    if ranges is None or not len(ranges):
-        return data, 0
-    parts, reached, runs, last = [], 0, 0, -1
-    for r in ranges:
-        if r["start"] > last:
-            runs += 1
-        if r["start"] > reached:
-            parts.append(data[reached : r["start"]])
-        reached = max(reached, r["stop"])
-        last = max(last, r["stop"])
-    return b"".join([*parts, data[reached:]]), runs
+    found = segments.groupBy("bucket").applyInPandas(_repeated_ranges, "g long, k long, p long, start long, stop long")
+    done = dealt.groupBy("g").cogroup(found.groupBy("g")).applyInArrow(lambda rows, found: cut(rows, found), schema)
+    nothing = pa.table({c: pa.array([], pa.int64()) for c in ("g", "k", "p", "start", "stop")})
 
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from cut(pa.Table.from_batches([batch]), nothing).to_batches()
 
-def with_ranges(docs: DataFrame, key: str, text: str, name: str) -> DataFrame:
-    """``docs`` with the repeated ranges of each row as column ``name``, null where there are none."""
-    k, p = free_name(docs, "range_k"), free_name(docs, "range_p")
-    found = repeated_ranges(docs, key, text).withColumnsRenamed({"k": k, "p": p, "ranges": name})
-    match = (F.col(key) == F.col(k)) & (F.xxhash64(text) == F.col(p))
-    return docs.join(found, match, "left").drop(k, p)
+    return done.union(rows.filter(~indexed).mapInArrow(whole, schema))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -312,21 +327,17 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     removes nor loses anything; rows with equal keys do not affect each
     other.
     """
-    joined = with_ranges(docs.select(F.col(key).alias("k"), F.col(text).alias("t")), "k", "t", "ranges")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for t, ranges in zip(batch["t"], batch["ranges"]):
-                data = (t or "").encode()
-                left, runs = cut_ranges(data, ranges)
-                out.append((len(data), len(data) - len(left), runs, hashlib.sha256(left).hexdigest()))
-            columns = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
-            yield pd.concat([batch[["k"]].reset_index(drop=True), pd.DataFrame(out, columns=columns)], axis=1)
+    def cut(rows: pa.Table, found: pa.Table) -> pa.Table:
+        sizes, left = [len(t or b"") for t in rows["t"].to_pylist()], list(_cut_texts(rows, found))
+        lost = [n - len(t or b"") for n, (t, _) in zip(sizes, left)]
+        digests = [hashlib.sha256(t or b"").hexdigest() for t, _ in left]
+        keys = rows["rest"].combine_chunks().field(0)
+        columns = [keys, pa.array(sizes, pa.int64()), pa.array(lost, pa.int64()), pa.array([runs for _, runs in left], pa.int64())]
+        return pa.table([*columns, pa.array(digests, pa.string())], ["k", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    schema = f"k {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return joined.mapInPandas(cut, schema).withColumnRenamed("k", key)
+    schema = f"k {docs.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return _without_repeated_ranges(docs, key, text, [key], cut, schema).withColumnRenamed("k", key)
 
 
 def cut_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -335,14 +346,13 @@ def cut_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Where a cut splits a character, its other bytes go too.  A null text
     stays null.
     """
-    name, columns = free_name(docs, "ranges"), docs.columns
+    columns = docs.columns
+    rest = [c for c in columns if c != text]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.schema.get_field_index(text)
-            field = batch.schema.field(place)
-            pairs = zip(batch[text].to_pylist(), batch[name].to_pylist())
-            texts = [cut_ranges(t.encode(), r)[0].decode(errors="ignore") if t and r else t for t, r in pairs]
-            yield batch.set_column(place, field, pa.array(texts, field.type)).select(columns)
+    def cut(rows: pa.Table, found: pa.Table) -> pa.Table:
+        held = rows["rest"].combine_chunks()
+        texts = [t if t is None else t.decode(errors="ignore") for t, _ in _cut_texts(rows, found)]
+        fields = {c: held.field(i) for i, c in enumerate(rest)} | {text: pa.array(texts, pa.string())}
+        return pa.table([fields[c] for c in columns], columns)
 
-    return with_ranges(docs, key, text, name).mapInArrow(cut, docs.schema)
+    return _without_repeated_ranges(docs, key, text, rest, cut, docs.schema)
