@@ -26,7 +26,7 @@ from tallyspark.llm.url_rules import url_host
 
 # Elements whose content is never shown as text, and those that hold other things than the article.
 RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "math", "object", "xmp"}
-ASIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "figcaption"}
+ASIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr", "param",
 }
@@ -55,9 +55,8 @@ NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I
 SPACES = re.compile(r"\s+")
 # A class must cover this share of a host's different articles, and so many of them.
 MIN_SHARE, MIN_ARTICLES = 0.5, 5
-# An element marked as article is the page's article from this share of its text on, and all of it if no more than
-# the second share lies outside.
-MIN_ARTICLE, MAX_REST = 0.1, 0.2
+# An element marked as article is the page's article from this share of its text on.
+MIN_ARTICLE = 0.1
 
 
 def _hinted(attributes: str) -> bool:
@@ -203,15 +202,11 @@ def host_templates(pages: DataFrame, host: str, content: str) -> DataFrame:
 
 
 def main_text(page: str | None, template: set[int]) -> str:
-    """Blocks outside of the template; what lies outside of the page's articles only if it is more than a small rest."""
+    """The page's blocks outside of the template."""
     blocks = blocks_of(page_runs(page))
     if template and blocks:
         hashes = _hash([f"{path}\n{text}" for path, text, _ in blocks]).tolist()
         blocks = [b for b, h in zip(blocks, hashes) if h not in template]
-    marked = [text for _, text, main in blocks if main]
-    rest = sum(len(text) for _, text, main in blocks if not main)
-    if marked and rest <= MAX_REST * (rest + sum(map(len, marked))):
-        return "\n".join(marked)
     return "\n".join(text for _, text, _ in blocks)
 
 

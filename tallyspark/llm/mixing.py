@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.frames import WORD, free_name, join_null_safe, let, stored, unit_random
+from tallyspark.operators.relational import number_rows
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -134,6 +135,18 @@ def round_fractions(units: DataFrame, block: int = BLOCK) -> DataFrame:
     return out.select("id", F.col("extra").cast("long").alias("extra"))
 
 
+def named_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` with an ``id`` made of their two hashes ``p`` and ``q``, and a counter for rows with equal ones.
+
+    However the rows are split over files and tasks, they get the same ids
+    and so the same draws.  Only rows with equal hashes need numbering.
+    """
+    repeated = stored(rows.groupBy("p", "q").count().filter("count > 1").drop("count"), "repeated")
+    single = rows.join(repeated, ["p", "q"], "left_anti").withColumn("copy", F.lit(0))
+    several = number_rows(rows.join(repeated, ["p", "q"], "left_semi"), ["p", "q"], [], name="copy")
+    return single.unionByName(several).withColumn("id", F.struct("p", "q", "copy")).drop("p", "q", "copy")
+
+
 def mix_plan(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -141,6 +154,7 @@ def mix_plan(
     text: str = "text",
     source: str = "source",
     key: str | None = None,
+    same: Sequence[str] | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -148,14 +162,16 @@ def mix_plan(
     ``size`` in words, ``source_size``, ``target`` of the source, ``copies``
     and ``taken`` = copies * size.  Null and empty texts have size 0 and are
     taken 0 times; a null source is a source of its own; repeated rows are
-    documents of their own.  The same input gives the same mix.
+    documents of their own.  The draws follow from the columns ``same`` of
+    each row (by default key, source and text), so the same rows give the
+    same mix, however they are stored.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
     given = [F.col(key).alias("key")] if key else []
-    numbered = docs.select(
-        F.monotonically_increasing_id().alias("id"), *given, F.col(source).alias("source"), size.alias("size")
-    )
-    sizes = stored(numbered, "sizes")
+    told = same or [c for c in (key, source, text) if c]
+    prints = [F.xxhash64(*told).alias("p"), F.xxhash64(F.lit(1), *told).alias("q")]
+    rows = stored(docs.select(*prints, *given, F.col(source).alias("source"), size.alias("size")), "hashed")
+    sizes = stored(named_rows(rows), "sizes")
     targets = stored(source_targets(sizes, weights, max_repeats), "targets")
     shared = join_null_safe(sizes, targets, "source")
     ratio = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -181,7 +197,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
     """The mix itself: each document as many times as the plan takes it, with its own columns."""
     row = free_name(docs, "row_of_mix")
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "mix")
-    plan = mix_plan(numbered, weights, max_repeats, key=row).filter("copies > 0")
+    plan = mix_plan(numbered, weights, max_repeats, key=row, same=docs.columns).filter("copies > 0")
     taken = plan.select(F.col("key").alias(row), F.col("copies").cast("int").alias("copies"))
     times = free_name(docs, "copies")
     joined = numbered.join(taken.withColumnRenamed("copies", times), row)

@@ -41,26 +41,19 @@ class QualityLimits:
 def repeated_words(w: Column) -> Column:
     """How many words lie in a three-word window that the text holds twice or more.
 
-    Each window becomes one number: the high bits of its hash and its
-    position.  Once these are sorted, repeated windows are neighbours.
+    Windows are sorted by their hash, which makes repeated ones neighbours,
+    and keep their position beside it.
     """
     n = F.size(w)
-    position_bits = F.greatest(F.lit(12), F.ceil(F.log2(n + 1)).cast("int"))
+    three = F.arrays_zip(w, F.slice(w, F.lit(2), n), F.slice(w, F.lit(3), n))
+    keys = F.transform(three, lambda x, i: F.struct(F.xxhash64(x).alias("h"), i.alias("i")))
+    return F.when(n >= 3, let(F.sort_array(F.slice(keys, F.lit(1), n - 2)), _spread)).otherwise(0)
 
-    def covered(low: Column) -> Column:
-        three = F.arrays_zip(w, F.slice(w, F.lit(2), n), F.slice(w, F.lit(3), n))
-        keys = F.transform(three, lambda x, i: F.shiftrightunsigned(F.xxhash64(x), 1).bitwiseOR(low) - i)
-        return let(F.sort_array(F.slice(keys, F.lit(1), n - 2)), lambda s: _spread(s, low))
 
-    return F.when(n >= 3, let(F.pow(F.lit(2.0), position_bits).cast("long") - 1, covered)).otherwise(0)
-
-
-def _spread(keys: Column, low: Column) -> Column:
+def _spread(keys: Column) -> Column:
     """Number of distinct words under the windows whose sorted key has a neighbour with the same hash."""
     equal = F.zip_with(
-        keys,
-        F.slice(keys, F.lit(2), F.size(keys)),
-        lambda a, b: F.when(a.bitwiseXOR(b) <= low, F.array(low - a.bitwiseAND(low), low - b.bitwiseAND(low))),
+        keys, F.slice(keys, F.lit(2), F.size(keys)), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"]))
     )
     starts = F.flatten(F.array_compact(equal))
     return F.size(F.array_distinct(F.flatten(F.transform(F.array_distinct(starts), lambda p: F.array(p, p + 1, p + 2)))))

@@ -115,7 +115,12 @@ def train_toxicity(
     docs: DataFrame, labels: DataFrame, size: int = FIT_TEXTS, key: str = "doc_id", text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """The classifier fitted on a bounded sample of labelled texts, in one task."""
+    """The classifier fitted on a bounded sample of labelled texts, in one task.
+
+    A key labelled more than once has its highest label.  Rows of ``docs``
+    that repeat a key are all fitted.  Without texts or labels every score is
+    0.5.
+    """
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([b for b in batches if len(b)] or [pd.DataFrame({"k": [], "t": [], "toxic": []})])
@@ -127,6 +132,8 @@ def train_toxicity(
     sample = fitting_sample(docs, labels, size, key, text, label).repartition(1)
     fitted = sample.mapInPandas(fit, "slot int, weight double").toPandas()
     weights = np.zeros(SLOTS, np.float32)
+    if not len(fitted):
+        return ToxicityModel(weights, 0.0)
     weights[fitted["slot"][1:]] = fitted["weight"][1:]
     return ToxicityModel(weights, float(fitted["weight"][0]))
 

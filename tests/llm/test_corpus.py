@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyspark.llm import embeddings, html_text, mixing, near_duplicates, packing, quality, repeated_text, tokens, toxicity, url_rules
@@ -79,7 +80,8 @@ def test_names_of_wrappers_and_articles_do_not_drop_the_page():
         f"<div>Today</div><article class='post share'>{story}</article>{comments}",
         f"<div class='no-sidebar'>{story}<div class=widget>Other news</div></div>",
     ]
-    assert [html_text.main_text(page, set()) for page in pages] == [prose(1, 40)] * 3
+    # What stands beside an article is dropped only if the host's template holds it.
+    assert [html_text.main_text(page, set()) for page in pages] == [prose(1, 40), f"Today\n{prose(1, 40)}", prose(1, 40)]
 
 
 def test_embedding_links_equal_brute_force(spark):
@@ -296,3 +298,30 @@ def test_pipeline_stages_keep_the_documents_columns(spark, data_dir):
         docs = stage(spark, docs, root)
         assert docs.columns == columns
     assert corpus_pipeline.run(spark, root).count() > 0
+
+
+def test_the_mix_does_not_depend_on_how_rows_are_stored(spark):
+    # Made-up documents, some of them repeated row by row.
+    rows = [(i % 180, prose(i % 180, 5 + i % 37), ["a", "b", None][i % 3]) for i in range(240)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = [
+        (
+            sorted(tuple(r) for r in mixing.mix_plan(split, key="doc_id").select("key", "taken").collect()),
+            sorted(r.doc_id for r in mixing.mixed_documents(split).collect()),
+        )
+        for split in (frame.coalesce(1), frame.repartition(7), frame.orderBy(F.desc("text")))
+    ]
+    assert mixes[0] == mixes[1] == mixes[2]
+
+
+def test_headings_and_captions_beside_the_article_stay():
+    page = f"<body><h1>Harvest</h1><p>Our reporter was there.</p><article><p>{prose(1, 90)}</p><figure><figcaption>A field</figcaption></figure></article>"
+    assert html_text.main_text(page, set()) == f"Harvest\nOur reporter was there.\n{prose(1, 90)}\nA field"
+
+
+def test_toxicity_without_documents_or_labels(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    for given in (docs, docs.limit(0)):
+        model = toxicity.train_toxicity(given, labels)
+        assert [r.score for r in toxicity.score_toxicity(docs, model).collect()] == [0.5]
