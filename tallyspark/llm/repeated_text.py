@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already holds, by merged suffix indexes.
 
 A passage counts from 50 bytes on.  Every 50-byte window is filed under the
-smallest hash of its 32-byte grams, so equal windows meet under one key.
+smallest hash of its 24-byte grams, so equal windows meet under one key.
 Keys seen in a single document are passed over.  For the others the text
 around the key is indexed: each shard's suffixes are sorted once into a
 Burrows-Wheeler transform, and the transforms are merged by refining their
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tallyspark.llm.near_duplicates import GOLDEN, mix
 
 WINDOW = 50
-# A power of two.  Long grams seldom repeat by chance, so nearly all keys that do belong to repeated passages.
-GRAM = 32
+# Long grams seldom repeat by chance, so that most repeated keys belong to repeated passages; but longer ones mean
+# more keys.
+GRAM = 24
 CHUNK = 1 << 20
 GROUP_BYTES = 4_000_000
 HALF = np.uint64(32)
@@ -34,17 +35,27 @@ SEGMENT_COLUMNS = ["g", "bucket", "k", "p", "start", "length", "key", "text"]
 SEGMENTS = "g long, bucket int, k binary, p binary, start binary, length binary, key binary, text binary"
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A polynomial hash of every gram, put together from those of lengths that are powers of two."""
+    h, size, factor = data.astype(np.uint64) + np.uint64(1), 1, int(GOLDEN)
+    total, done = np.zeros(len(data) + 1, np.uint64), 0
+    while True:
+        if GRAM & size:
+            grams = len(data) - done - size + 1
+            total, done = total[:grams] * np.uint64(factor) + h[done : done + grams], done + size
+        if 2 * size > GRAM:
+            return total
+        h = h[:-size] * np.uint64(factor) + h[size:]
+        size, factor = 2 * size, factor * factor % (1 << 64)
+
+
 def window_keys(data: np.ndarray) -> np.ndarray:
     """For each 50-byte window, the smallest hash of the grams in it."""
     if len(data) < WINDOW:
         return np.zeros(0, np.uint64)
     if len(data) > CHUNK + WINDOW:
         return np.concatenate([window_keys(data[i : i + CHUNK + WINDOW - 1]) for i in range(0, len(data) - WINDOW + 1, CHUNK)])
-    h, size, factor = data.astype(np.uint64) + np.uint64(1), 1, int(GOLDEN)
-    while size < GRAM:
-        h = h[:-size] * np.uint64(factor) + h[size:]
-        size, factor = 2 * size, factor * factor % (1 << 64)
-    h, width, size = mix(h), WINDOW - GRAM + 1, 1
+    h, width, size = mix(gram_hashes(data)), WINDOW - GRAM + 1, 1
     while 2 * size <= width:
         h, size = np.minimum(h[:-size], h[size:]), 2 * size
     return np.minimum(h[: len(h) - width + size], h[width - size :])
