@@ -91,7 +91,7 @@ def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document, its size, and the one document of it to keep."""
-    return near_duplicates.near_duplicates(table(spark, root, "documents")).drop("row")
+    return near_duplicates.near_duplicates(table(spark, root, "documents"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
@@ -223,21 +223,32 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     return ends.filter("a <> b").distinct()
 
 
+def row_prints(key: str, text: str) -> list[Column]:
+    """Two hashes that only rows with equal keys and texts share."""
+    return [F.xxhash64(key, text), F.xxhash64(F.lit(1), key, text)]
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``row``, ``key``, ``class_id``, ``class_size`` and ``kept`` for every row of ``docs``.
+    """``key``, ``class_id``, ``class_size`` and ``kept`` for every row of ``docs``.
 
     Documents are linked from a weighted Jaccard similarity of 0.8 on; a
     class holds what is linked directly or through others.  ``class_id`` is
     the smallest key of the class and ``kept`` marks exactly one of its
     rows.  Null and wordless texts are classes of their own.  Repeated rows
-    are copies of each other.  ``row`` numbers the rows of ``docs``.
+    are copies of each other.
     """
+    return judged_rows(docs, key, text).drop("i", "j")
+
+
+def judged_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The classes of near duplicates with the hashes ``i`` and ``j`` of each row."""
     key_type = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("t"))
     prints = (F.xxhash64("t").alias("p"), F.xxhash64("t", F.lit(1)).alias("q"))
-    schema = f"row long, key {key_type}, p long, q long, bands array<long>"
+    own = [c.alias(n) for c, n in zip(row_prints("key", "t"), "ij")]
+    schema = f"row long, key {key_type}, i long, j long, p long, q long, bands array<long>"
     with passing_tables() as lasting:
-        signed = stored(rows.select("row", "key", *prints, "t").mapInPandas(_bands, schema), "signatures")
+        signed = stored(rows.select("row", "key", *own, *prints, "t").mapInPandas(_bands, schema), "signatures")
 
         # Equal texts are one node, named by its first row.
         first = F.struct(F.col("key").isNull().alias("last"), "key", "row")
@@ -260,7 +271,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         members = labelled.select("p", "q", "class").join(heads, "class").select("p", "q", "head", "size")
         joined = signed.drop("bands").join(stored(members, "members"), ["p", "q"], "left")
         found = joined.select(
-            "row",
+            "i",
+            "j",
             "key",
             F.when(F.col("head").isNull(), F.col("key")).otherwise(F.col("head.key")).alias("class_id"),
             F.coalesce("size", F.lit(1)).alias("class_size"),
@@ -270,9 +282,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def distinct_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each class of near duplicates, with its own columns."""
-    row = free_name(docs, "row_of_corpus")
-    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "corpus")
-    # The row number stands in for the key, so that rows with equal keys stay apart.
-    kept = near_duplicates(numbered.select(F.col(row).alias("id"), F.col(text).alias("t")), "id", "t").filter("kept")
-    return numbered.join(kept.select(F.col("id").alias(row)), row, "left_semi").select(*docs.columns)
+    """One document of each class of near duplicates, with its own columns.
+
+    The documents to keep are found again by hashes of key and text, so no
+    copy of the corpus is stored.  Of rows equal in both, one stays.
+    """
+    i, j = free_name(docs, "print_i"), free_name(docs, "print_j")
+    kept = judged_rows(docs, key, text).filter("kept").select(F.col("i").alias(i), F.col("j").alias(j))
+    first, second = row_prints(key, text)
+    found = docs.withColumn(i, first).withColumn(j, second).join(kept, [i, j], "left_semi")
+    return found.dropDuplicates([i, j]).select(*docs.columns)

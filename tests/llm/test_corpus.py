@@ -160,7 +160,9 @@ def test_near_duplicate_classes_equal_brute_force(docs, texts):
     got = near_duplicates.near_duplicates(docs).collect()
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(label))
     assert sum(r.kept for r in got) == len(set(label))
-    assert near_duplicates.distinct_documents(docs).columns == docs.columns
+    repeated = docs.union(docs.limit(3)).union(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
+    assert near_duplicates.distinct_documents(repeated).columns == docs.columns
+    assert near_duplicates.distinct_documents(repeated).count() == len({r.class_id for r in got})
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
