@@ -7,6 +7,9 @@ needs and runs its report with the report's default parameters.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,14 @@ from tallyspark.plans import bill_history as H
 from tallyspark.plans import bills as B
 from tallyspark.plans import cross as X
 from tallyspark.plans import dashboards as D
+from tallyspark.plans import fees as FE
 from tallyspark.plans import identity as I
 from tallyspark.plans import ledger as L
 from tallyspark.plans import ledger_books as LB
 from tallyspark.plans import ledger_sketches as LS
 from tallyspark.plans import models as M
+from tallyspark.plans import payment_matches as PM
+from tallyspark.plans import pseudonyms as PS
 from tallyspark.plans import quality as Q
 from tallyspark.plans import refresh as RF
 from tallyspark.plans import register as R
@@ -336,3 +342,54 @@ def export_bill_category_report(spark: SparkSession, root: str, out_dir: str | N
     lines = E.category_report_lines(B.bill_category_totals(exported), B.bill_category_breakdown(exported))
     E.write_single_csv(lines, out_dir or work_dir(spark, "statements"), "Rekap Tagihan per Kategori")
     return lines
+
+
+def written_with_review(
+    df: DataFrame, name: str, to_review, review_name: str, out_dir: str | None
+) -> DataFrame:
+    """Write a result as table ``name``, and what ``to_review`` selects from it as another beside it."""
+    out_dir = out_dir or work_dir(df.sparkSession, "tables")
+    table = written_report(df, name, out_dir)
+    written_report(to_review(table), review_name, out_dir)
+    return table
+
+
+def payment_register(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every payment as table ``payments`` and those without a readable date as ``undated_payments``."""
+    register = FE.payment_register(bill_raw(spark, root))
+    return written_with_review(register, "payments", FE.undated_payments, "undated_payments", out_dir)
+
+
+earned_income = _bill_report(FE.earned_income)
+tuition_card = _bill_report(FE.tuition_card)
+
+
+def month_end_close(spark: SparkSession, root: str, days: int = 7, out_dir: str | None = None) -> DataFrame:
+    """Write the closed months as table ``closed_months`` and the late movements as ``adjustments``."""
+    out_dir = out_dir or work_dir(spark, "tables")
+    closing = written(LB.closing_movements(ledger_raw(spark, root), days), work_dir(spark, "closing-movements"))
+    written_report(closing.filter("late").drop("late"), "adjustments", out_dir)
+    return written_report(LB.month_end_close(closing), "closed_months", out_dir)
+
+
+def reconcile_tuition_payments(
+    spark: SparkSession, root: str, days: int = 7, out_dir: str | None = None
+) -> DataFrame:
+    """Write payments with their credits as table ``tuition_matches`` and both kinds of leftovers as ``unmatched_tuition``."""
+    matches = PM.reconcile_tuition_payments(bills(spark, root), movements(spark, root), days)
+    return written_with_review(
+        matches, "tuition_matches", lambda m: m.filter("status <> 'matched'"), "unmatched_tuition", out_dir
+    )
+
+
+def pseudonymized_extract(
+    spark: SparkSession, root: str, secret: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write bills and ledger without names as table ``extract`` and return it.
+
+    The secret is taken from the environment variable ``PSEUDONYM_SECRET`` if
+    not given.  Without either a new one is drawn and forgotten, and the
+    pseudonyms of this extract match no other.
+    """
+    secret = secret or os.environ.get("PSEUDONYM_SECRET") or secrets.token_hex(32)
+    return written_report(PS.pseudonymized_extract(bill_raw(spark, root), ledger_raw(spark, root), secret), "extract", out_dir)

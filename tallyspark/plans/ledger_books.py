@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import TOTAL_TYPE, month_text, sum0
+from tallyspark.functions.text import TOTAL_TYPE, extract, month_text, sum0
 from tallyspark.operators.relational import SOURCE_ORDER
 from tallyspark.plans.ledger import LEDGER_COLUMNS, kept_rows, ledger_expressions
 from tallyspark.rules import DEFAULT_LEDGER_RULES, LedgerRules
@@ -15,15 +15,20 @@ from tallyspark.sources.tables import written
 TUITION = "SPP"
 
 
-def distinct_movements(raw: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
+def distinct_movements(
+    raw: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES, **over_exports: Column
+) -> DataFrame:
     """Normalized movements, each once, at its first source position.
 
     Rows of accepted workbooks that are equal in all text cells are one
-    movement, exported again or decoded twice.
+    movement, exported again or decoded twice.  ``over_exports`` names
+    aggregates over a movement's rows that are wanted as further columns.
     """
     cells = [c for c in raw.columns if c not in SOURCE_ORDER]
-    once = kept_rows(raw, rules).groupBy(*cells).agg(F.min(F.struct(*SOURCE_ORDER)).alias("first"))
-    return once.select("first.*", *cells).select(*ledger_expressions(rules)).select(*LEDGER_COLUMNS)
+    more = [c.alias(name) for name, c in over_exports.items()]
+    once = kept_rows(raw, rules).groupBy(*cells).agg(F.min(F.struct(*SOURCE_ORDER)).alias("first"), *more)
+    typed = once.select("first.*", *cells, *over_exports).select(*ledger_expressions(rules), *over_exports)
+    return typed.select(*LEDGER_COLUMNS, *over_exports)
 
 
 def double_tuition_payments(movements: DataFrame, days: int = 7, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
@@ -82,3 +87,29 @@ def account_trial_balance(movements: DataFrame) -> DataFrame:
         "credit",
         "closing",
     )
+
+
+def closing_movements(raw: DataFrame, days: int = 7, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
+    """Dated movements, each once, with the month they belong to and whether they missed its close.
+
+    A month is closed ``days`` days after its end.  A movement is late if the
+    first workbook that holds it was exported after that; workbooks carry
+    their export date in their name.  Without such a date it is not late.
+    """
+    exported = F.try_to_timestamp(extract(F.col("src_file"), "([0-9]{8})"), F.lit("yyyyMMdd")).cast("date")
+    dated = distinct_movements(raw, rules, exported=F.min(exported)).filter(F.col("txn_date").isNotNull())
+    late = F.coalesce(F.datediff("exported", F.last_day("txn_date")) > days, F.lit(False))
+    return dated.select(month_text(F.col("txn_date")).alias("month"), late.alias("late"), "exported", *LEDGER_COLUMNS)
+
+
+def month_end_close(closing: DataFrame) -> DataFrame:
+    """Closed figures of every month and unit, and beside them what was exported too late for the close."""
+
+    def figures(prefix: str, chosen: Column) -> list[Column]:
+        return [
+            F.count_if(chosen).alias(f"{prefix}movements"),
+            sum0(F.when(chosen, F.col("debit"))).alias(f"{prefix}debit"),
+            sum0(F.when(chosen, F.col("credit"))).alias(f"{prefix}credit"),
+        ]
+
+    return closing.groupBy("month", "unit").agg(*figures("", ~F.col("late")), *figures("late_", F.col("late")))

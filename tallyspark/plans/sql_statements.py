@@ -1,7 +1,7 @@
 """Plain-SQL statements of what reports return, for cross-checking in DuckDB.
 
 Each report's ``<name>.sql`` beside this module reads the normalized
-``bills``, ``ledger`` or ``distinct_movements`` relation; :func:`sql_statement` prefixes the
+``bills``, ``ledger``, ``newest_bills`` or ``distinct_movements`` relation; :func:`sql_statement` prefixes the
 normalization so the statement runs over the raw export tables alone.
 """
 
@@ -16,6 +16,7 @@ _BASES = {
     "bills": "bills_normalized.sql",
     "ledger": "ledger_normalized.sql",
     "distinct_movements": "distinct_movements.sql",
+    "newest_bills": "current_bills.sql",
 }
 
 
@@ -31,7 +32,7 @@ REPORT_COUNTS = {
 
 
 def statement_names() -> list[str]:
-    base_files = set(_BASES.values())
+    base_files = set(_BASES.values()) - {"current_bills.sql"}
     files = [
         p.name[:-4]
         for p in resources.files("tallyspark.plans").iterdir()
