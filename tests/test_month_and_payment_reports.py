@@ -160,3 +160,13 @@ def test_persons_can_be_followed_with_the_same_secret_only(spark):
     assert normalized(rows.collect()) == normalized(pseudonymized_extract(bills, moves, "made-up secret").collect())
     assert pseudonymized_extract(bills, moves, "another").filter("source = 'ledger'").first().person != moved.person
     assert "made-up secret" not in rows._jdf.queryExecution().toString()
+
+
+def test_extract_holds_every_row_once_and_no_name(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    rows = jobs.pseudonymized_extract(spark, root, out_dir=scratch)
+    kept = jobs.bills(spark, root).distinct().count() + jobs.ledger(spark, root).distinct().count()
+    assert rows.count() == kept == rows.select("source", "src_file", "src_row").distinct().count()
+    names = {r[0] for r in jobs.bills(spark, root).select("student_name").distinct().collect()}
+    texts = {r.text for r in rows.select("text").distinct().collect() if r.text}
+    assert texts and all(hidden_by_search(t, names) == t for t in texts)
