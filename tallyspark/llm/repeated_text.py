@@ -7,6 +7,8 @@ around the key is indexed: each shard's suffixes are sorted once into a
 Burrows-Wheeler transform, and the transforms are merged by refining their
 interleave one symbol at a time.  After 50 refinements, suffixes in one block
 share their first 50 bytes, and the block's smallest document keeps them.
+Texts under different keys share no window, so they are merged a few keys at
+a time, and the work for a text does not depend on the size of the corpus.
 """
 
 from __future__ import annotations
@@ -31,8 +33,13 @@ CHUNK = 1 << 20
 GROUP_BYTES = 4_000_000
 HALF = np.uint64(32)
 BUCKETS_PER_PARTITION = 4
-SEGMENT_COLUMNS = ["g", "bucket", "k", "p", "start", "length", "key", "text"]
-SEGMENTS = "g long, bucket int, k binary, p binary, start binary, length binary, key binary, text binary"
+GROUPS_PER_BUCKET = 2
+# What is merged at once should fit a processor's cache, as every refinement goes through it in random order.
+MERGE_BYTES = 1 << 16
+SHARD_BYTES = 1 << 14
+SEGMENT_COLUMNS = ["g", "bucket", "k", "i", "start", "length", "key", "text"]
+SEGMENTS = "g long, bucket int, k binary, i binary, start binary, length binary, key binary, text binary"
+SEGMENT_NUMBERS = {"k": np.int64, "i": np.uint32, "start": np.uint32, "length": np.uint32, "key": np.uint32}
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -182,7 +189,7 @@ def _group_segments(buckets: int, table: pa.Table, slots_table: pa.Table) -> pa.
         return schema.empty_table()
     held, settled = defaultdict(list), []
     first_of: dict[bytes, int] = {}
-    for k, p, t in rows.sort_values("k")[["k", "p", "t"]].itertuples(index=False):
+    for i, (k, t) in enumerate(rows.sort_values(["k", "p"])[["k", "t"]].itertuples(index=False)):
         keys, starts, counts = key_runs(np.frombuffer(t, np.uint8))
         slots = _slots(keys, buckets)
         hit = known[np.minimum(np.searchsorted(known, slots), len(known) - 1)] == slots
@@ -190,28 +197,27 @@ def _group_segments(buckets: int, table: pa.Table, slots_table: pa.Table) -> pa.
         for key, start, length in spots:
             text = t[start : start + length]
             if first_of.setdefault(text, k) == k:
-                held[(key >> 32) % buckets].append((k, p, start, length, key, text))
+                held[(key >> 32) % buckets].append((k, i, start, length, key & 0xFFFFFFFF, text))
             else:
-                settled.append((k, p, start, start + length))
+                settled.append((i, start, start + length))
     if settled:
-        ranges = _joined(np.zeros(len(settled), np.int64), *np.array(settled, np.int64).T).drop(columns="g")
-        ranges["length"] = ranges.pop("stop") - ranges["start"]
-        held[-1 - settled[0][0] % buckets] = [(*r, 0, b"") for r in ranges.itertuples(index=False)]
+        ranges = _joined(np.zeros(len(settled), np.int64), *np.array(settled, np.int64).T)
+        held[-1 - int(rows["g"].iloc[0]) % buckets] = [(0, i, start, stop - start, 0, b"") for _, i, start, stop in ranges.itertuples(index=False)]
     out = []
     for bucket, found in held.items():
         *numbers, texts = zip(*found)
-        kinds = (np.int64, np.int64, np.int64, np.int64, np.uint64)
-        out.append((rows["g"].iloc[0], bucket, *[np.array(n, kind).tobytes() for n, kind in zip(numbers, kinds)], b"".join(texts)))
+        packed = [np.array(n, kind).tobytes() for n, kind in zip(numbers, SEGMENT_NUMBERS.values())]
+        out.append((rows["g"].iloc[0], bucket, *packed, b"".join(texts)))
     return pa.table([pa.array(c, kind) for c, kind in zip(zip(*out), schema.types)], schema=schema) if out else schema.empty_table()
 
 
-def _joined(g: np.ndarray, k: np.ndarray, p: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pd.DataFrame:
-    """Byte ranges per document, with ranges that touch or overlap joined."""
-    rows = pd.DataFrame({"g": g, "k": k, "p": p, "start": start, "stop": stop}).sort_values(["g", "k", "p", "start"])
+def _joined(g: np.ndarray, i: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pd.DataFrame:
+    """Byte ranges per text ``i`` of group ``g``, with ranges that touch or overlap joined."""
+    rows = pd.DataFrame({"g": g, "i": i, "start": start, "stop": stop}, dtype=np.int64).sort_values(["g", "i", "start"])
     if not len(rows):
         return rows
-    reach = rows.groupby(["g", "k", "p"])["stop"].cummax().shift(fill_value=-1).to_numpy()
-    owner = rows[["g", "k", "p"]].to_numpy()
+    reach = rows.groupby(["g", "i"])["stop"].cummax().shift(fill_value=-1).to_numpy()
+    owner = rows[["g", "i"]].to_numpy()
     same = np.concatenate([[False], (owner[1:] == owner[:-1]).all(axis=1)])
     first = np.flatnonzero(~(same & (rows["start"].to_numpy() <= reach)))
     out = rows.iloc[first].copy()
@@ -219,55 +225,70 @@ def _joined(g: np.ndarray, k: np.ndarray, p: np.ndarray, start: np.ndarray, stop
     return out
 
 
+def _merges(keys: np.ndarray, sizes: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Texts to merge together, as shards of their indexes: whole keys, of about ``MERGE_BYTES`` unless one has more."""
+    order = np.argsort(keys, kind="stable")
+    before = np.cumsum(sizes[order]) - sizes[order]
+    first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+    merge = np.repeat(before[first] // MERGE_BYTES, np.diff(np.append(first, len(order))))
+    for members in np.split(np.arange(len(order)), np.flatnonzero(np.diff(merge)) + 1):
+        shard = (before[members] - before[members[0]]) // SHARD_BYTES
+        yield np.split(order[members], np.flatnonzero(np.diff(shard)) + 1)
+
+
 def _repeated_ranges(bucket: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges of a bucket's documents that a smaller document holds too."""
-    k, p, start, length = (np.frombuffer(b"".join(bucket[c]), np.int64) for c in ("k", "p", "start", "length"))
+    k, i, start, length, key = (np.frombuffer(b"".join(bucket[c]), kind) for c, kind in SEGMENT_NUMBERS.items())
     g = np.repeat(bucket["g"].to_numpy(), bucket["k"].map(len).to_numpy() // 8)
+    start, stop = start.astype(np.int64), start.astype(np.int64) + length
     if bucket["bucket"].iloc[0] < 0:
-        return pd.DataFrame({"g": g, "k": k, "p": p, "start": start, "stop": start + length})
-    key = np.frombuffer(b"".join(bucket["key"]), np.uint64)
-    # Equal texts are indexed once, in the shard that holds them first.
+        return pd.DataFrame({"g": g, "i": i.astype(np.int64), "start": start, "stop": stop})
+    # Equal texts are indexed once.
     text_of: dict[bytes, int] = {}
-    shard_of, shard, number = [], 0, np.empty(len(k), np.int64)
-    i = 0
+    numbers = []
     for blob, lengths in zip(bucket["text"], bucket["length"]):
         at = 0
-        for n in np.frombuffer(lengths, np.int64).tolist():
-            number[i] = text_of.setdefault(blob[at : at + n], len(text_of))
-            if number[i] == len(shard_of):
-                shard_of.append(shard)
-            at, i = at + n, i + 1
-        shard += 1
-    texts, shard_of = list(text_of), np.array(shard_of)
+        for n in np.frombuffer(lengths, np.uint32).tolist():
+            numbers.append(text_of.setdefault(blob[at : at + n], len(text_of)))
+            at += n
+    texts, number = list(text_of), np.array(numbers)
     smallest = np.full(len(texts), np.iinfo(np.int64).max)
     np.minimum.at(smallest, number, k)
-    key_of = np.empty(len(texts), np.uint64)
+    key_of = np.empty(len(texts), np.uint32)
     key_of[number] = key
     # A key with a single text has nothing to merge with.
     _, place, count = np.unique(key_of, return_inverse=True, return_counts=True)
     several = count[place] > 1
     alone = ~several[number] & (smallest[number] < k)
-    found = [_joined(g[alone], k[alone], p[alone], start[alone], (start + length)[alone])]
-    if several.any():
-        members = [np.flatnonzero(several & (shard_of == s)) for s in np.unique(shard_of[several])]
-        classes = window_classes([[texts[i] for i in m] for m in members])
-        order = np.concatenate(members)
-        flat = [c for shard_classes in classes for c in shard_classes]
-        sizes = np.zeros(len(texts), np.int64)
-        sizes[order] = [len(c) for c in flat]
-        offset = np.zeros(len(texts), np.int64)
-        offset[order] = np.cumsum(sizes[order]) - sizes[order]
+    found = [(g[alone], i[alone], start[alone], stop[alone])]
+    # Where each text's segments lie among all segments, ordered by text.
+    by_text = np.argsort(number, kind="stable")
+    ends = np.cumsum(np.bincount(number, minlength=len(texts)))
+    mixed = np.flatnonzero(several)
+    for shards in _merges(key_of[mixed], np.array([len(texts[t]) for t in mixed])) if len(mixed) else ():
+        shards = [mixed[s] for s in shards]
+        members = np.concatenate(shards)
+        flat = [c for classes in window_classes([[texts[t] for t in s] for s in shards]) for c in classes]
+        sizes = np.array([len(c) for c in flat])
         merged = np.concatenate(flat)
         least = np.full(merged.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, merged, np.repeat(smallest[order], sizes[order]))
-        spots = np.flatnonzero(several[number])
-        n = sizes[number[spots]]
-        spot = np.repeat(spots, n)
+        np.minimum.at(least, merged, np.repeat(smallest[members], sizes))
+        least = least[merged]
+        copies = ends[members] - np.concatenate([[0], ends])[members]
+        spots = by_text[np.repeat(ends[members] - np.cumsum(copies), copies) + np.arange(copies.sum())]
+        n = np.repeat(sizes, copies)
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        repeated = least[merged[offset[number[spot]] + within]] < k[spot]
-        spot, begin = spot[repeated], start[spot[repeated]] + within[repeated]
-        found.append(_joined(g[spot], k[spot], p[spot], begin, begin + WINDOW))
-    return pd.concat(found)
+        spot = np.repeat(spots, n)
+        repeated = least[np.repeat(np.repeat(np.cumsum(sizes) - sizes, copies), n) + within] < k[spot]
+        # Only the edges of a run of repeated windows matter.
+        edge = np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8))
+        cut = (within == 0) & repeated
+        first = np.flatnonzero((edge[:-1] > 0) | cut)
+        last = np.append(first, len(repeated))[1:]
+        held = np.concatenate([[0], np.cumsum(repeated)])
+        begin = start[spot[first]] + within[first]
+        found.append((g[spot[first]], i[spot[first]], begin, begin + held[last] - held[first] + WINDOW - 1))
+    return _joined(*[np.concatenate(c) for c in zip(*found)])
 
 
 def cut_ranges(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -286,10 +307,12 @@ def cut_ranges(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
 def _cut_texts(rows: pa.Table, found: pa.Table) -> Iterator[tuple[bytes | None, int]]:
     """What is left of every text of a group, and how many runs it lost."""
     ranges = defaultdict(list)
-    for k, p, start, stop in sorted(zip(*[found[c].to_pylist() for c in ("k", "p", "start", "stop")])):
-        ranges[k, p].append((start, stop))
-    for k, p, t in zip(*[rows[c].to_pylist() for c in ("k", "p", "t")]):
-        yield cut_ranges(t, ranges.get((k, p), [])) if t is not None else (None, 0)
+    for i, start, stop in sorted(zip(*[found[c].to_pylist() for c in ("i", "start", "stop")])):
+        ranges[i].append((start, stop))
+    # Texts are numbered as they were when their segments were cut out.
+    number = rows.select(["k", "p"]).to_pandas().sort_values(["k", "p"]).index.argsort() if ranges else range(len(rows))
+    for i, t in zip(number, rows["t"].to_pylist()):
+        yield cut_ranges(t, ranges.get(i, [])) if t is not None else (None, 0)
 
 
 def _without_repeated_ranges(
@@ -311,7 +334,7 @@ def _without_repeated_ranges(
     )
     indexed = F.coalesce(F.col("k").isNotNull() & (F.length("t") >= WINDOW), F.lit(False))
     groups = 1 + (rows.filter(indexed).agg(F.sum(F.length("t"))).first()[0] or 0) // GROUP_BYTES
-    buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), groups // GROUPS_PER_BUCKET)
     # The row number deals copies of one row to different groups.
     dealt = rows.filter(indexed).withColumn("g", F.pmod(F.xxhash64("k", "p", F.monotonically_increasing_id()), F.lit(groups)))
     slots = dealt.groupBy("g").applyInArrow(lambda rows: _group_slots(buckets, rows), "g long, bucket int, slots binary, several binary")
@@ -319,9 +342,9 @@ def _without_repeated_ranges(
     segments = dealt.groupBy("g").cogroup(repeated.groupBy("g")).applyInArrow(
         lambda rows, repeated: _group_segments(buckets, rows, repeated), SEGMENTS
     )
-    found = segments.groupBy("bucket").applyInPandas(_repeated_ranges, "g long, k long, p long, start long, stop long")
+    found = segments.groupBy("bucket").applyInPandas(_repeated_ranges, "g long, i long, start long, stop long")
     done = dealt.groupBy("g").cogroup(found.groupBy("g")).applyInArrow(lambda rows, found: cut(rows, found), schema)
-    nothing = pa.table({c: pa.array([], pa.int64()) for c in ("g", "k", "p", "start", "stop")})
+    nothing = pa.table({c: pa.array([], pa.int64()) for c in ("g", "i", "start", "stop")})
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

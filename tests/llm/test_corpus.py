@@ -8,6 +8,8 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -290,6 +292,21 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert repeated_text.cut_documents(docs).columns == docs.columns
 
 
+def test_repeated_passages_are_merged_a_few_keys_at_a_time(monkeypatch):
+    # Made-up passages, each held by two texts that go on differently.
+    shared = [hashlib.sha512(b"%d" % i).hexdigest().encode() for i in range(3000)]
+    made = [(g, i, i, s + b"+-"[g : g + 1] + hashlib.md5(b"%d %d" % (g, i)).hexdigest().encode()) for g in (0, 1) for i, s in enumerate(shared)]
+    groups = [pa.table(dict(zip("gkpt", zip(*[(g, 2 * k + g, p, t) for g, k, p, t in made if g == n])))) for n in (0, 1)]
+    slots = pd.concat(repeated_text._group_slots(1, t).to_pandas() for t in groups)
+    repeated = repeated_text._repeated_slots(slots)
+    segments = [repeated_text._group_segments(1, t, pa.Table.from_pandas(repeated[repeated["g"] == n])) for n, t in enumerate(groups)]
+    sizes, classes = [], repeated_text.window_classes
+    monkeypatch.setattr(repeated_text, "window_classes", lambda shards: sizes.append(sum(len(t) for s in shards for t in s)) or classes(shards))
+    found = repeated_text._repeated_ranges(pa.concat_tables(segments).to_pandas())
+    assert len(sizes) > 1 and max(sizes) < 2 * repeated_text.MERGE_BYTES
+    assert set(zip(found["g"], found["i"], found["start"], found["stop"])) == {(1, i, 0, 128) for i in range(3000)}
+
+
 def test_pipeline_stages_keep_the_documents_columns(spark, data_dir):
     import corpus_pipeline
 
