@@ -98,7 +98,7 @@ def streaming_current_bills(
     spark: SparkSession,
     landing: str,
     state: str,
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int | None = None,
     rules: BillRules = DEFAULT_BILL_RULES,
     with_arrears: bool = True,
 ) -> DataFrame:
@@ -124,7 +124,7 @@ def streaming_arrears_by_student(
     spark: SparkSession,
     landing: str,
     state: str,
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int | None = None,
     rules: BillRules = DEFAULT_BILL_RULES,
 ) -> DataFrame:
     """Each student's current arrears, kept up to date as bill workbooks arrive.

@@ -6,12 +6,14 @@ import random
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from tallyspark.plans import bill_analytics as BA
 from tallyspark.plans import bills as B
 from tallyspark.plans import ledger as L
 from tallyspark.sources import workbooks as W
 from tallyspark.streaming import bill_streams, ledger_streams, uploads
+from tallyspark.streaming.runner import file_stream, run_batches
 from tests.compare import normalized
 from tests.rows import ledger_rows, move
 from tests.xlsx_fixtures import workbook
@@ -157,3 +159,10 @@ def test_a_replayed_upload_batch_counts_once(spark, scratch):
         assert tables.bill_rows().count() == 2 and tables.files().count() == 1
     uploads.load_batch(tables, batch, 1)
     assert tables.bill_rows().count() == 2 and tables.files().count() == 1
+
+
+def test_a_backlog_of_many_files_takes_few_batches(spark, tmp_path):
+    spark.range(0, 200, 1, 200).write.parquet(str(tmp_path / "landing"))
+    stream, sizes = file_stream(spark, str(tmp_path / "landing"), StructType().add("id", "long")), []
+    run_batches(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path / "checkpoint"))
+    assert len(sizes) <= 8 and sum(sizes) == 200
