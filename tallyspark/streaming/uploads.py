@@ -69,11 +69,11 @@ class UploadTables:
 
 
 def incremental_workbook_load(
-    spark: SparkSession, landing: str, state: str, max_files_per_trigger: int = 8
+    spark: SparkSession, landing: str, state: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Load every upload that has arrived; returns one row per file with its status."""
     tables = UploadTables(spark, state)
-    stream = file_stream(spark, landing, UPLOAD_SCHEMA, max_files_per_trigger)
+    stream = file_stream(spark, landing, UPLOAD_SCHEMA, max_files_per_trigger, least_files=8)
     run_batches(stream, lambda batch, batch_id: load_batch(tables, batch, batch_id), tables.checkpoint)
     return tables.files().select("src_file", "kind", "status", "rows")
 
