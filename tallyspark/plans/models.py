@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions.text import TOTAL_TYPE, month_text, sum0
 from tallyspark.plans.bill_analytics import current_bills
 from tallyspark.rules import UNPAID_WORD
+from tallyspark.session import work_dir
+from tallyspark.sources.tables import written
 
 STUDENT_FEATURES = (
     "bills",
@@ -86,7 +88,8 @@ def arrears_risk_model(bills: DataFrame) -> DataFrame:
     student's features from the latest year that student was billed in.
     ``risk`` is the predicted probability.
     """
-    current = current_bills(bills)
+    # Training and scoring read the current bills several times.
+    current = written(current_bills(bills), work_dir(bills.sparkSession, "risk-bills"))
     years = _years(current)
     if len(years) < 2:
         raise ValueError("the risk model needs bills from at least two academic years")
